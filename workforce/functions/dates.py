@@ -17,7 +17,7 @@ DEFAULT_AS_OF = dt.date(2026, 4, 4)
 def parse_date(col: Column, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     """First layout that parses the trimmed text; anything else is null."""
     text = F.trim(col)
-    return F.coalesce(*[F.try_to_date(text, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
 
 
 def as_of_lit(as_of: dt.date | str | None) -> Column:

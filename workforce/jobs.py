@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from workforce.functions.dates import DEFAULT_AS_OF
 from workforce.operators import compensation as comp
+from workforce.operators import performance as perf
+from workforce.operators import loads
+from workforce.operators import risk as risk_ops
 from workforce.operators import roster
-from workforce.sources.tables import Tables
+from workforce.sources.tables import EMPLOYEE_COLUMNS, Tables, table_path
 from workforce.sources.wages import flatten_wages
 
 
@@ -124,3 +127,147 @@ def gender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight largest departments."""
     return roster.top_departments(Tables(spark, data_dir).employees)
+
+
+# -- performance -------------------------------------------------------------
+
+def _trends(t: Tables) -> DataFrame:
+    return perf.performance_trends(t.performance_ratings, t.employees)
+
+
+def _summary(t: Tables) -> DataFrame:
+    return perf.performance_summary(t.performance_ratings, t.employees)
+
+
+def performance_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews with resolved score, year and change from the previous review."""
+    return _trends(Tables(spark, data_dir))
+
+
+def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-employee review summary: latest, mean, trend, streaks."""
+    return _summary(Tables(spark, data_dir))
+
+
+def score_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean resolved review score per review year."""
+    return perf.score_by_year(_trends(Tables(spark, data_dir)))
+
+
+def employee_year_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean resolved score per employee and review year."""
+    return perf.employee_year_scores(_trends(Tables(spark, data_dir)))
+
+
+def trend_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per trend direction, at risk and top performers."""
+    return perf.trend_kpis(_summary(Tables(spark, data_dir)))
+
+
+def declining_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First twenty declining employees in id order."""
+    return perf.declining_performers(_summary(Tables(spark, data_dir)))
+
+
+def top_streak_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reviewed employee ranked by current high-score streak."""
+    return perf.top_streak_performers(_summary(Tables(spark, data_dir)))
+
+
+def at_risk_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees whose latest reviews hold two or more low scores in a row."""
+    return perf.at_risk_performers(_summary(Tables(spark, data_dir)))
+
+
+def score_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating word of each stored review score."""
+    return perf.score_labels(Tables(spark, data_dir).performance_ratings)
+
+
+def reviews_with_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews of known employees with name, department, title and state."""
+    t = Tables(spark, data_dir)
+    return perf.reviews_with_employees(t.performance_ratings, t.employees)
+
+
+# -- stored risk scores ------------------------------------------------------
+
+def risk_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored scores per tier and in total."""
+    return risk_ops.risk_tier_counts(Tables(spark, data_dir).attrition_risk)
+
+
+def top_factor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored scores per first risk factor."""
+    return risk_ops.top_factor_counts(Tables(spark, data_dir).attrition_risk)
+
+
+def risk_ranking(spark: SparkSession, data_dir: str, high_only: bool = False) -> DataFrame:
+    """Every stored score ranked from highest, with name and department."""
+    t = Tables(spark, data_dir)
+    return risk_ops.risk_ranking(t.attrition_risk, t.employees, high_only=high_only)
+
+
+def top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty highest stored scores."""
+    t = Tables(spark, data_dir)
+    return risk_ops.top_risk(t.attrition_risk, t.employees)
+
+
+def risk_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight departments with the highest mean stored score."""
+    t = Tables(spark, data_dir)
+    return risk_ops.risk_by_department(t.attrition_risk, t.employees)
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC of the stored scores against who actually left."""
+    t = Tables(spark, data_dir)
+    return risk_ops.roc_auc(t.attrition_risk, t.employees)
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the stored scores at 0.5."""
+    t = Tables(spark, data_dir)
+    return risk_ops.classification_report(t.attrition_risk, t.employees)
+
+
+# -- loads and integrity -----------------------------------------------------
+
+def _raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "employee_feed"))
+
+
+def migrate_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw HR extract as typed employee rows."""
+    return loads.typed_feed(_raw_feed(spark, data_dir))
+
+
+def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored employees followed by every typed extract row."""
+    t = Tables(spark, data_dir)
+    return loads.append_rows(t.employees, loads.typed_feed(_raw_feed(spark, data_dir)))
+
+
+def insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored employees plus one row per extract id not yet stored."""
+    t = Tables(spark, data_dir)
+    return loads.insert_new_ids(t.employees.select(*EMPLOYEE_COLUMNS), _raw_feed(spark, data_dir))
+
+
+def purge_orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose employee still exists."""
+    t = Tables(spark, data_dir)
+    return loads.purge_orphans(t.performance_ratings, t.employees)
+
+
+def purge_orphan_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored risk scores whose employee still exists."""
+    t = Tables(spark, data_dir)
+    return loads.purge_orphans(t.attrition_risk, t.employees)
+
+
+def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every violation of declared keys, required columns and references."""
+    t = Tables(spark, data_dir)
+    return loads.integrity_audit({name: getattr(t, name) for name in loads.PRIMARY_KEYS})
