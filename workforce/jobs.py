@@ -6,16 +6,26 @@ name) and returns a lazy DataFrame; nothing is collected here.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.functions.dates import DEFAULT_AS_OF
+from workforce.functions.numeric import round_even
+from workforce.operators import attrition as attr
 from workforce.operators import compensation as comp
+from workforce.operators import models
 from workforce.operators import performance as perf
 from workforce.operators import loads
 from workforce.operators import risk as risk_ops
 from workforce.operators import roster
 from workforce.sources.tables import EMPLOYEE_COLUMNS, Tables, table_path
+from workforce.plans import dashboard, refresh
+from workforce.session import checkpoint_root, scratch_path, shared_root
+from workforce.sources.sinks import read_csv, write_csv
+from workforce.streaming import review_summary as review_stream
 from workforce.sources.wages import flatten_wages
 
 
@@ -271,3 +281,223 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violation of declared keys, required columns and references."""
     t = Tables(spark, data_dir)
     return loads.integrity_audit({name: getattr(t, name) for name in loads.PRIMARY_KEYS})
+
+
+# -- attrition model -----------------------------------------------------------
+
+def _features(t: Tables) -> DataFrame:
+    return attr.attrition_features(t.employees)
+
+
+def attrition_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-employee model features and leaver label."""
+    return _features(Tables(spark, data_dir))
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leavers, active employees and attrition rate."""
+    return attr.class_balance(_features(Tables(spark, data_dir)))
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced class weights of the leaver label."""
+    return attr.class_weights(_features(Tables(spark, data_dir)))
+
+
+def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and missing count of each numeric feature."""
+    return attr.medians(_features(Tables(spark, data_dir)))
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population deviation of each median-filled numeric feature."""
+    prep = attr.fit_preprocessing(_features(Tables(spark, data_dir)), categorical=())
+    return attr.standardize_stats(prep, spark)
+
+
+def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of every categorical feature value."""
+    return attr.category_codes(_features(Tables(spark, data_dir)))
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's feature matrix, statistics fitted on all rows."""
+    feats = _features(Tables(spark, data_dir))
+    return attr.assemble(feats, attr.fit_preprocessing(feats), keep=("employee_id",))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproducible 80/20 split within each leaver class."""
+    return attr.stratified_split(_features(Tables(spark, data_dir)))
+
+
+def smote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows plus synthetic rows balancing the two classes."""
+    checkpoint_root(spark)
+    split = models.split_and_fit(_features(Tables(spark, data_dir)))
+    return models.oversampled_training(split)
+
+
+def _candidate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    saved_model(spark, data_dir)
+    return spark.read.parquet(os.path.join(model_path(spark, data_dir), "candidates", name))
+
+
+def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest fitted on oversampled training rows; leave probability per test row."""
+    return _candidate(spark, data_dir, models.FOREST)
+
+
+def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees fitted on oversampled training rows; leave probability per test row."""
+    return _candidate(spark, data_dir, models.BOOSTED)
+
+
+def model_path(spark: SparkSession, data_dir: str, with_tenure: bool = True) -> str:
+    """Where the attrition model bundle of a data folder is kept (shared folder).
+
+    The name depends on the employee table's path, size and modification
+    time, so a changed table gets a new model.
+    """
+    emp = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "employees"))
+    fs = emp.getFileSystem(spark._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(emp)
+    key = f"{emp.toUri().toString()}|{fs.getContentSummary(emp).getLength()}|{status.getModificationTime()}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
+    variant = "attrition" if with_tenure else "attrition-no-tenure"
+    checkpoint_root(spark)
+    return os.path.join(shared_root(spark), "workforce-models", f"{variant}-{digest}")
+
+
+def saved_model(spark: SparkSession, data_dir: str, with_tenure: bool = True,
+                force: bool = False) -> models.Bundle:
+    """The saved bundle, trained and saved first when absent or when forced."""
+    path = model_path(spark, data_dir, with_tenure)
+    if not force and models.Bundle.exists(spark, path):
+        return models.Bundle.load(spark, path)
+    result = models.train(_features(Tables(spark, data_dir)), with_tenure=with_tenure,
+                          predictions_dir=os.path.join(path, "candidates"))
+    result.bundle.save(path)
+    return result.bundle
+
+
+def train_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train (unless a saved model exists) and report both candidates."""
+    return models.training_table(saved_model(spark, data_dir), spark)
+
+
+def train_attrition_no_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As train_attrition without the tenure features that reveal leavers."""
+    return models.training_table(saved_model(spark, data_dir, with_tenure=False), spark)
+
+
+def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen candidate and both test AUCs."""
+    t = saved_model(spark, data_dir).training or {}
+    aucs = t.get("aucs", {})
+    return spark.createDataFrame([(t.get("chosen"), aucs.get(models.FOREST), aucs.get(models.BOOSTED))],
+                                 "chosen string, forest_auc double, boosted_auc double")
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each feature in the chosen model."""
+    return models.importances_table(saved_model(spark, data_dir), spark)
+
+
+def top_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most important features, formatted for display."""
+    return models.top_factor_row(models.importances_table(saved_model(spark, data_dir), spark))
+
+
+def predict_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave probability of every active employee from the saved model."""
+    t = Tables(spark, data_dir)
+    bundle = saved_model(spark, data_dir)
+    scored = bundle.transform(_features(t).where(F.col("termdate").isNull()))
+    return scored.select("employee_id", round_even(F.col("probability"), 4).alias("risk_score"))
+
+
+def score_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk score, tier and global top factors of every active employee."""
+    t = Tables(spark, data_dir)
+    return models.score_active(_features(t), t.employees, saved_model(spark, data_dir))
+
+
+def results_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New scores in the stored risk table's schema."""
+    return models.risk_rows_for_store(score_attrition(spark, data_dir))
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of active employees from the model in hand and from its saved copy."""
+    t = Tables(spark, data_dir)
+    bundle = saved_model(spark, data_dir)
+    copy_path = scratch_path(spark, "model-copy")
+    bundle.save(copy_path)
+    loaded = models.Bundle.load(spark, copy_path)
+    active = _features(t).where(F.col("termdate").isNull())
+    before = bundle.transform(active).select("employee_id", F.col("probability").alias("score_before"))
+    after = loaded.transform(active).select("employee_id", F.col("probability").alias("score_after"))
+    return before.join(after, "employee_id")
+
+
+# -- dashboards, exports, refresh and streaming ---------------------------------
+
+def _wide(t: Tables) -> DataFrame:
+    view = roster.live_view(t.employees, t.attrition_risk, t.salary_benchmarks)
+    return dashboard.employee_wide(view, _comparison(t), _summary(t))
+
+
+def employee_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live view joined to the pay comparison and the review summary."""
+    return _wide(Tables(spark, data_dir))
+
+
+def indicator_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk colour, market band and trend arrow per employee."""
+    return dashboard.indicator_columns(_wide(Tables(spark, data_dir)))
+
+
+def dashboard_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table behind the overview, risk, salary and performance tabs, in long form."""
+    t = Tables(spark, data_dir)
+    cmp = _comparison(t)
+    summ = _summary(t)
+    view = t.employees.select(roster.employment_status(F.col("termdate")).alias("status"))
+    parts = {
+        "headcount_kpis": roster.headcount_kpis(view),
+        "gender_counts": roster.gender_counts(t.employees),
+        "top_departments": roster.top_departments(t.employees),
+        "risk_tier_counts": risk_ops.risk_tier_counts(t.attrition_risk),
+        "top_risk": risk_ops.top_risk(t.attrition_risk, t.employees),
+        "risk_by_department": risk_ops.risk_by_department(t.attrition_risk, t.employees),
+        "salary_band_counts": comp.band_counts(cmp),
+        "gap_by_role": comp.gap_by_role(cmp),
+        "most_below_market": comp.most_below_market(cmp),
+        "score_by_year": perf.score_by_year(_trends(t)),
+        "trend_kpis": perf.trend_kpis(summ),
+        "declining_performers": perf.declining_performers(summ),
+    }
+    return dashboard.dashboard_marts(parts)
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pay comparison as a CSV export and read it back with its schema."""
+    df = _comparison(Tables(spark, data_dir))
+    path = scratch_path(spark, "salary_comparison-export")
+    write_csv(df, path)
+    return read_csv(spark, path, df.schema)
+
+
+def full_refresh(spark: SparkSession, data_dir: str, task: str = "all", force_retrain: bool = False) -> DataFrame:
+    """Run the whole refresh into a fresh folder of the shared checkpoint area."""
+    return refresh.full_refresh(spark, data_dir, out_dir=scratch_path(spark, "refresh"),
+                                model_dir=model_path(spark, data_dir), task=task, force_retrain=force_retrain)
+
+
+def review_stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review summary kept by a stream over the review files; ends equal to the batch summary."""
+    state = scratch_path(spark, "review-stream")
+    query = review_stream.start_review_stream(spark, table_path(data_dir, "performance_ratings"), state)
+    query.awaitTermination()
+    return review_stream.current_summary(spark, state, Tables(spark, data_dir).employees)

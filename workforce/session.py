@@ -60,6 +60,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured shared folder itself (not the per-application sub-folder).
+
+    Saved models live here so later sessions can reuse them.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured or checkpoint_root(spark)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder for written tables."""
     return os.path.join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex}")
