@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.functions.dates import as_of_lit
@@ -150,16 +150,26 @@ def band_counts(comparison: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(SALARY_BANDS)}, {stack}) as (salary_band, employees)")
 
 
+def _tenths(gap) -> Column:
+    """A one-decimal gap as an exact whole number of tenths."""
+    return F.rint(gap * F.lit(10.0)).cast("bigint")
+
+
+def _mean_of_tenths(gap) -> Column:
+    """Mean of one-decimal values from an exact integer sum (independent of row order)."""
+    return F.sum(_tenths(gap)).cast("double") / (F.count(gap) * F.lit(10.0))
+
+
 def mean_market_gap(comparison: DataFrame) -> DataFrame:
     gap = F.col("salary_vs_market_pct")
-    return comparison.agg(F.avg(gap).alias("mean_gap_pct"), F.count(gap).alias("employees_with_gap"))
+    return comparison.agg(_mean_of_tenths(gap).alias("mean_gap_pct"), F.count(gap).alias("employees_with_gap"))
 
 
 def role_vs_market(comparison: DataFrame) -> DataFrame:
     return (comparison.where(F.col("job_title").isNotNull())
             .groupBy("job_title")
             .agg(F.count(F.lit(1)).alias("employees"),
-                 F.avg(F.col("salary").cast("double")).alias("avg_salary"),
+                 (F.sum("salary").cast("double") / F.count("salary")).alias("avg_salary"),
                  F.avg("benchmark_mid").alias("avg_benchmark_mid")))
 
 
@@ -175,7 +185,7 @@ def gap_by_role(comparison: DataFrame, n: int = 10) -> DataFrame:
     """Titles with the lowest mean rounded gap."""
     gap = F.col("salary_vs_market_pct")
     means = (comparison.where(F.col("job_title").isNotNull() & gap.isNotNull())
-             .groupBy("job_title").agg(F.avg(gap).alias("_mean")))
+             .groupBy("job_title").agg(_mean_of_tenths(gap).alias("_mean")))
     top = top_n(means, n, [F.col("_mean").asc(), F.col("job_title").asc()])
     return top.select(F.col("rank").cast("int"), "job_title", round_even(F.col("_mean"), 1).alias("avg_gap_pct"))
 

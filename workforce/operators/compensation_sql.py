@@ -128,13 +128,15 @@ GROUP BY b.salary_band
 
 MEAN_MARKET_GAP_SQL = f"""
 WITH {_COMPARISON_CTE}
-SELECT avg(salary_vs_market_pct) AS mean_gap_pct, CAST(count(salary_vs_market_pct) AS BIGINT) AS employees_with_gap
+SELECT CAST(sum(CAST(round_even(salary_vs_market_pct * 10.0, 0) AS BIGINT)) AS DOUBLE)
+         / (count(salary_vs_market_pct) * 10.0) AS mean_gap_pct,
+       CAST(count(salary_vs_market_pct) AS BIGINT) AS employees_with_gap
 FROM cmp
 """
 
 ROLE_VS_MARKET_SQL = f"""
 WITH {_COMPARISON_CTE}
-SELECT job_title, CAST(count(*) AS BIGINT) AS employees, avg(CAST(salary AS DOUBLE)) AS avg_salary,
+SELECT job_title, CAST(count(*) AS BIGINT) AS employees, CAST(sum(salary) AS DOUBLE) / count(salary) AS avg_salary,
        avg(benchmark_mid) AS avg_benchmark_mid
 FROM cmp WHERE job_title IS NOT NULL GROUP BY job_title
 """
@@ -152,7 +154,8 @@ FROM cmp WHERE department IS NOT NULL GROUP BY department
 GAP_BY_ROLE_SQL = f"""
 WITH {_COMPARISON_CTE},
 m AS (
-  SELECT job_title, avg(salary_vs_market_pct) AS mean_gap FROM cmp
+  SELECT job_title, CAST(sum(CAST(round_even(salary_vs_market_pct * 10.0, 0) AS BIGINT)) AS DOUBLE)
+         / (count(salary_vs_market_pct) * 10.0) AS mean_gap FROM cmp
   WHERE job_title IS NOT NULL AND salary_vs_market_pct IS NOT NULL GROUP BY job_title
 )
 SELECT CAST(rank AS INTEGER) AS rank, job_title, round_even(mean_gap * 10.0, 0) / 10.0 + 0.0 AS avg_gap_pct
@@ -182,3 +185,12 @@ SELECT employee_id,
   END AS gap_display
 FROM cmp
 """
+
+BENCHMARK_WRITE_BACK_SQL = f"""
+WITH {_BENCHMARKS_CTE}
+SELECT CAST((SELECT coalesce(max(id), 0) FROM salary_benchmarks) + row_number() OVER (ORDER BY job_title) AS BIGINT) AS id,
+       job_title, CAST(NULL AS VARCHAR) AS state,
+       CAST(benchmark_low AS DECIMAL(12,2)) AS benchmark_low, CAST(benchmark_mid AS DECIMAL(12,2)) AS benchmark_mid,
+       CAST(benchmark_high AS DECIMAL(12,2)) AS benchmark_high, source, as_of_date
+FROM bench WHERE source IS NOT NULL
+"""

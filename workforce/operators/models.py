@@ -208,7 +208,7 @@ class Bundle:
         total = sum(values)
         if len(values) != n or total <= 0:
             values, total = [1.0] * n, float(n)
-        return [(f, float(v) / total) for f, v in zip(self.features, values)]
+        return [(f, float(v) / float(total)) for f, v in zip(self.features, values)]
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(f"{path}/model")
