@@ -254,8 +254,7 @@ def stratified_split(features: DataFrame, test_share: float = TEST_SHARE, seed:
 # -- SMOTE oversampling ---------------------------------------------------------
 
 NEIGHBOURS = 5
-KNN_GROWTH = 4.0
-KNN_BAND_TARGET = 8
+KNN_GROWTH = 2.0
 
 
 def _dot(cols: list[str], weights) -> Column:
@@ -267,46 +266,77 @@ def _dist(cols: list[str], left: str, right: str) -> Column:
     return F.sqrt(sum(sq, F.lit(0.0)))
 
 
+def _principal_directions(pts: DataFrame, cols: list[str], dims: int) -> tuple[np.ndarray, int]:
+    """Top principal directions (orthonormal columns) from one covariance aggregate."""
+    m = len(cols)
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(c).alias(f"s{i}") for i, c in enumerate(cols)]
+    aggs += [F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"p{i}_{j}") for i in range(m) for j in range(i, m)]
+    row = pts.agg(*aggs).first()
+    n = row["n"] or 0
+    if n == 0:
+        return np.eye(m)[:, :dims], 0
+    mean = np.array([row[f"s{i}"] or 0.0 for i in range(m)]) / n
+    cov = np.zeros((m, m))
+    for i in range(m):
+        for j in range(i, m):
+            cov[i, j] = cov[j, i] = (row[f"p{i}_{j}"] or 0.0) / n - mean[i] * mean[j]
+    values, vectors = np.linalg.eigh(cov)
+    order = np.argsort(values)[::-1][:dims]
+    return vectors[:, order], n
+
+
 def exact_neighbours(points: DataFrame, cols: list[str], k: int = NEIGHBOURS, seed: int = SEED,
-                     key: str = "_pid") -> DataFrame:
+                     key: str = "_pid", grid_dims: int = 3) -> DataFrame:
     """The k nearest other points of every point by Euclidean distance (ties by key).
 
-    Points are projected on a seeded unit vector; the projection difference
-    never exceeds the distance.  Each point is compared only with points in
-    its projection band [p - w, p + w] (three buckets of width w, an
-    equi-join on the bucket).  When its k-th best distance in the band is at
-    most w, nothing outside can be closer, so the answer is exact.  Points not
-    settled this way retry with a band four times wider; once the band spans
-    the whole projection range every remaining point has seen all others, so
-    the result is always exact and only outliers pay for wide bands.
+    Points are projected on their top principal directions (orthonormal, so
+    no projected difference exceeds the true distance) and binned into a grid
+    of cell width w.  Each point is compared only with the points of its own
+    and the neighbouring cells, an equi-join on the cell coordinates.  Any
+    point outside that block differs by more than w in some direction, so
+    when a point's k-th best distance inside is at most w, its answer is
+    exact.  Unsettled points retry with cells twice as wide; once a cell spans
+    the whole projected range every remaining point has seen all others.  So
+    the result is always exact, and only sparse outliers pay for wide cells.
 
     Returns (key, nb_rank, nb_key, dist) with nb_rank 1..min(k, n - 1).
     """
+    import itertools
+
     spark = points.sparkSession
-    rng = np.random.default_rng(seed)
-    v = rng.normal(size=len(cols))
-    v = v / np.linalg.norm(v)
-    pts = points.select(key, *cols).withColumn("_p", _dot(cols, v))
-    bounds = pts.agg(F.min("_p").alias("lo"), F.max("_p").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    n = bounds["n"]
-    if n is None or n < 2:
+    pts = points.select(key, *cols)
+    dims = max(1, min(grid_dims, len(cols)))
+    directions, n = _principal_directions(pts, cols, dims)
+    if n < 2:
         return spark.createDataFrame([], f"{key} bigint, nb_rank int, nb_key bigint, dist double")
-    span = (bounds["hi"] - bounds["lo"]) or 1.0
-    width = max(span * KNN_BAND_TARGET / n, 1e-9)
+    proj = [f"_g{j}" for j in range(dims)]
+    pts = pts.select("*", *[_dot(cols, directions[:, j]).alias(proj[j]) for j in range(dims)]).checkpoint()
+    b = pts.agg(*[F.min(c).alias(f"lo{j}") for j, c in enumerate(proj)],
+                *[F.max(c).alias(f"hi{j}") for j, c in enumerate(proj)]).first()
+    spans = [max(b[f"hi{j}"] - b[f"lo{j}"], 1e-12) for j in range(dims)]
+    # Start with cells holding about 2k points each on average.
+    width = max((float(np.prod(spans)) * 2 * k / n) ** (1.0 / dims), 1e-9)
+    offsets = F.array(*[F.struct(*[F.lit(o).alias(f"o{j}") for j, o in enumerate(combo)])
+                        for combo in itertools.product((-1, 0, 1), repeat=dims)])
 
     settled_parts = []
     pending = pts.select(key)
     while True:
-        q = pending.join(pts, key).withColumn("_qb", F.explode(F.sequence(
-            F.floor(F.col("_p") / width).cast("bigint") - 1, F.floor(F.col("_p") / width).cast("bigint") + 1)))
-        r = pts.withColumn("_rb", F.floor(F.col("_p") / width).cast("bigint"))
-        pairs = (q.alias("q").join(r.alias("r"), (F.col("q._qb") == F.col("r._rb")) & (F.col(f"q.{key}") != F.col(f"r.{key}")))
+        cells = [F.floor(F.col(c) / width).cast("bigint") for c in proj]
+        q = (pending.join(pts, key).select(key, *cols, *[cells[j].alias(f"_c{j}") for j in range(dims)])
+             .withColumn("_o", F.explode(offsets))
+             .select(key, *cols, *[(F.col(f"_c{j}") + F.col(f"_o.o{j}")).alias(f"_q{j}") for j in range(dims)]))
+        r = pts.select(key, *cols, *[cells[j].alias(f"_r{j}") for j in range(dims)])
+        cond = F.col(f"q.{key}") != F.col(f"r.{key}")
+        for j in range(dims):
+            cond = cond & (F.col(f"q._q{j}") == F.col(f"r._r{j}"))
+        pairs = (q.alias("q").join(r.alias("r"), cond)
                  .select(F.col(f"q.{key}").alias(key), F.col(f"r.{key}").alias("nb_key"), _dist(cols, "q", "r").alias("dist")))
         ranked = pairs.withColumn("nb_rank", F.row_number().over(
             Window.partitionBy(key).orderBy("dist", "nb_key"))).where(F.col("nb_rank") <= k).checkpoint()
-        if width >= span:
-            # The band of every point now covers the whole projection range:
-            # all other points were candidates, so every answer is exact.
+        if all(width >= sp for sp in spans):
+            # Every cell block now covers the whole projected range: all other
+            # points were candidates, so every answer is exact.
             settled_parts.append(ranked)
             break
         status = ranked.groupBy(key).agg(F.count(F.lit(1)).alias("_c"), F.max("dist").alias("_kd"))
