@@ -53,6 +53,8 @@ CASES = {
     "attrition_features": attrition_sql.ATTRITION_FEATURES_SQL,
     "class_balance": attrition_sql.CLASS_BALANCE_SQL,
     "class_weights": attrition_sql.CLASS_WEIGHTS_SQL,
+    "attrition_by_age_group": attrition_sql.ATTRITION_BY_AGE_GROUP_SQL,
+    "department_attrition": attrition_sql.DEPARTMENT_ATTRITION_SQL,
     "impute_median": attrition_sql.IMPUTE_MEDIAN_SQL,
     "standardize": attrition_sql.STANDARDIZE_SQL,
     "ordinal_encode": attrition_sql.ORDINAL_ENCODE_SQL,

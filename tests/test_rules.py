@@ -248,3 +248,33 @@ def test_insert_ignore_is_idempotent_and_keeps_stored(spark):
     assert got == {"E1": "Stored", "E2": "Al"}
     twice = loads.insert_new_ids(once, feed)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_approx_quartiles_rank_error(spark, small_dir):
+    import math
+
+    from workforce import jobs
+
+    emp = jobs.Tables(spark, small_dir).employees
+    exact = {}
+    for r in emp.where(F.col("job_title").isNotNull() & F.col("salary").isNotNull()).select("job_title", "salary").collect():
+        exact.setdefault(r.job_title, []).append(float(r.salary))
+    got = {r.job_title: r for r in jobs.title_quartiles_approx(spark, small_dir).collect()}
+    assert set(got) == {t for t, v in exact.items() if len(v) >= 3}
+    for title, row in got.items():
+        vals = sorted(exact[title])
+        n = len(vals)
+        assert row.salary_count == n
+        for q, v in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
+            assert v in vals
+            want_rank = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert min(abs(r - want_rank) for r in ranks) <= math.ceil(0.01 * n)
+
+
+def test_high_only_ranking(spark, small_dir):
+    from workforce import jobs
+
+    rows = jobs.risk_ranking(spark, small_dir, high_only=True).collect()
+    assert rows and all(r.risk_label == "High" for r in rows)
+    assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))

@@ -299,6 +299,16 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return attr.class_balance(_features(Tables(spark, data_dir)))
 
 
+def attrition_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount, leavers and attrition rate per age group."""
+    return attr.attrition_by_group(_features(Tables(spark, data_dir)), "age_group")
+
+
+def department_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount, leavers and attrition rate per department."""
+    return attr.attrition_by_group(_features(Tables(spark, data_dir)), "department")
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced class weights of the leaver label."""
     return attr.class_weights(_features(Tables(spark, data_dir)))

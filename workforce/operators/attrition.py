@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from workforce.functions.dates import as_of_lit, fractional_years
 from workforce.functions.numeric import round_even
+from workforce.operators.joins import join_lookup
 from workforce.operators.roster import HQ_STATE, location_bucket
 
 LABEL = "is_terminated"
@@ -50,8 +51,8 @@ def attrition_features(employees: DataFrame, as_of: dt.date | str | None = None,
     """Per-employee model inputs and the leaver label.
 
     The department mean salary (leavers included) is an aggregate joined back
-    on department; Spark broadcasts it after measuring its size, so a large
-    department never lands in a single window task.
+    on department as a size-checked broadcast, so a large department never
+    lands in a single window task and employees are not shuffled.
     """
     as_of_c = as_of_lit(as_of)
     e = employees.select("employee_id", "gender", "department", "job_title", "state", "city", "education_level",
@@ -59,7 +60,7 @@ def attrition_features(employees: DataFrame, as_of: dt.date | str | None = None,
     dept = (e.where(F.col("department").isNotNull())
             .groupBy("department")
             .agg((F.sum("salary").cast("double") / F.count("salary")).alias("_dept_mean")))
-    e = e.join(dept, "department", "left")
+    e = join_lookup(e, dept, "department", "left")
     age = round_even(fractional_years(F.col("birthdate"), as_of_c), 1)
     tenure = round_even(fractional_years(F.col("hiredate"), F.coalesce(F.col("termdate"), as_of_c)), 1)
     salary = F.col("salary").cast("double")
@@ -90,6 +91,14 @@ def class_balance(features: DataFrame) -> DataFrame:
                       F.when(F.col("employees") > 0, F.col("leavers") / F.col("employees")).alias("attrition_rate"))
 
 
+def attrition_by_group(features: DataFrame, group: str) -> DataFrame:
+    """Headcount, leavers and attrition rate per value of one feature (nulls skipped)."""
+    y = F.col(LABEL)
+    agg = (features.where(F.col(group).isNotNull()).groupBy(group)
+           .agg(F.count(F.lit(1)).alias("employees"), F.count_if(y == 1).alias("leavers")))
+    return agg.select(group, "employees", "leavers", (F.col("leavers") / F.col("employees")).alias("attrition_rate"))
+
+
 def class_weights(features: DataFrame) -> DataFrame:
     """Balanced weights n / (2 * class count) per label present."""
     counts = features.groupBy(LABEL).agg(F.count(F.lit(1)).alias("rows"))

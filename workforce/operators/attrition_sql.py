@@ -96,3 +96,17 @@ SELECT f.employee_id,
 FROM feat f JOIN filled fl ON fl.employee_id = f.employee_id, st
 {" ".join(f"LEFT JOIN codes c_{c} ON c_{c}.feature = '{c}' AND c_{c}.value = coalesce(f.{c}, 'Unknown')" for c in _CATEGORICAL)}
 """
+
+
+def _attrition_by(group: str) -> str:
+    return f"""
+WITH {_FEATURES_CTE}
+SELECT {group}, CAST(count(*) AS BIGINT) AS employees,
+       CAST(count(*) FILTER (WHERE is_terminated = 1) AS BIGINT) AS leavers,
+       count(*) FILTER (WHERE is_terminated = 1) / count(*) AS attrition_rate
+FROM feat WHERE {group} IS NOT NULL GROUP BY {group}
+"""
+
+
+ATTRITION_BY_AGE_GROUP_SQL = _attrition_by("age_group")
+DEPARTMENT_ATTRITION_SQL = _attrition_by("department")

@@ -17,6 +17,7 @@ from workforce.functions.dates import as_of_lit
 from workforce.functions.labels import SALARY_BANDS, salary_band
 from workforce.functions.numeric import round_even
 from workforce.functions.text import dollars, signed_percent, title_key
+from workforce.operators.joins import join_lookup
 from workforce.operators.ranking import top_n
 from workforce.sources.wages import flatten_wages, latest_wage_per_series
 
@@ -133,7 +134,7 @@ def compare_salaries(employees: DataFrame, benchmarks: DataFrame) -> DataFrame:
     bench = benchmarks_by_title_key(benchmarks)
     emp = employees.select("employee_id", "first_name", "last_name", "department", "job_title",
                            "state", "city", "salary").withColumn("_key", title_key(F.col("job_title")))
-    joined = emp.join(bench, "_key", "left")
+    joined = join_lookup(emp, bench, "_key", "left")
     gap = gap_pct(F.col("salary"), F.col("_b.benchmark_mid"))
     return joined.select(
         "employee_id", "first_name", "last_name", "department", "job_title", "state", "city", "salary",

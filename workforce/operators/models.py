@@ -65,8 +65,7 @@ def _classifier(name: str, forest: ForestParams, boosted: BoostedParams, weighte
         return clf
     return GBTClassifier(maxIter=boosted.max_iter, maxDepth=boosted.max_depth, stepSize=boosted.step_size,
                          subsamplingRate=boosted.subsampling_rate, featureSubsetStrategy=boosted.feature_subset,
-                         lossType="logistic", seed=boosted.seed, featuresCol="features", labelCol=LABEL,
-                         cacheNodeIds=True, checkpointInterval=10)
+                         lossType="logistic", seed=boosted.seed, featuresCol="features", labelCol=LABEL)
 
 
 def _with_balanced_weights(rows: DataFrame) -> DataFrame:
