@@ -126,3 +126,33 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(score)]" in plan
     assert "ReadSchema: struct<id:bigint,score:decimal(4,2)>" in plan
+
+
+def test_review_order_across_batches_and_partitions(spark):
+    from decimal import Decimal
+
+    rnd = random.Random(5)
+    d0 = dt.date(2020, 1, 1)
+    rows = []
+    for i in range(600):
+        emp = "HOT" if rnd.random() < 0.4 else f"E{rnd.randint(1, 40):03d}"
+        day = d0 + dt.timedelta(days=rnd.choice([0, 0, 1, 5, 30, 365]))
+        score = None if rnd.random() < 0.1 else Decimal(rnd.randint(0, 500)) / 100
+        rows.append((rnd.randint(1, 10 ** 9) * 1000 + i, emp, day, "x", score))
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        resolved = performance.resolve_scores(builders.reviews(spark, rows))
+        got = {r.id: (r.prev_score, r.pos, r.pos_from_end)
+               for r in performance.order_reviews(resolved, partitions=5).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    by_emp = {}
+    for r in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        by_emp.setdefault(r[1], []).append(r)
+    want = {}
+    for emp, hist in by_emp.items():
+        for k, r in enumerate(hist):
+            prev = hist[k - 1][4] if k else None
+            want[r[0]] = (prev, k + 1, len(hist) - k)
+    assert got == want

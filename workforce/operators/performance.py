@@ -1,18 +1,11 @@
 """Review history: resolved scores, consecutive deltas, trends and streaks.
 
-Ordering inside an employee's history is (review_date, id).  Positions and
-the previous score are computed in two levels so that no single task has to
-hold one employee's whole history (the placeholder id of unresolved reviews
-holds a large share of all rows):
-
-1. within each (employee, review date) the reviews are ordered by id;
-2. over the per-(employee, day) summaries, at most one row per calendar day,
-   each day learns the last score of the day before and how many reviews
-   came earlier.
-
-Joining the two gives every review its position from the start and the end
-of the employee's history and its predecessor's score.  The per-employee
-summary is then a plain aggregation that Spark combines map-side.
+Ordering inside an employee's history is (review_date, id).  The placeholder
+id of unresolved reviews holds a large share of all rows, so no step may
+group one employee's history into one task.  Positions and predecessor
+scores come from a range-partitioned sort of the whole table (see
+:func:`order_reviews`); the per-employee summary is then a plain aggregation
+that Spark combines map-side.
 """
 
 from __future__ import annotations
@@ -25,6 +18,7 @@ from workforce.functions.labels import (HIGH_SCORE, LOW_SCORE, NO_SCORES_DEFAULT
 from workforce.functions.numeric import round_decimal_even
 from workforce.functions.text import full_name
 from workforce.operators.ranking import global_rank, top_n
+from workforce.session import checkpoint_root
 
 SCORE_TYPE = "decimal(4,2)"
 ATTRIBUTES = ("first_name", "last_name", "department", "job_title", "state")
@@ -46,28 +40,120 @@ def resolve_scores(reviews: DataFrame) -> DataFrame:
                         "performance", resolved.alias("score"))
 
 
-def order_reviews(resolved: DataFrame) -> DataFrame:
-    """Add ``prev_score``, ``pos`` (1 = first) and ``pos_from_end`` (1 = latest)."""
-    emp, day = "employee_id", "review_date"
-    w_day = Window.partitionBy(emp, day).orderBy("id")
-    within_day = (resolved
-                  .withColumn("_pos_in_day", F.row_number().over(w_day))
-                  .withColumn("_prev_in_day", F.lag("score").over(w_day)))
-    days = resolved.groupBy(emp, day).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by(F.struct("score"), F.col("id"))["score"].alias("_last"))
-    w_emp = Window.partitionBy(emp).orderBy(day)
-    days = days.select(
-        emp, day,
-        F.lag("_last").over(w_emp).alias("_prev_day_last"),
-        F.coalesce(F.sum("_n").over(w_emp.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.sum("_n").over(Window.partitionBy(emp)).alias("_total"))
-    joined = within_day.join(days, [emp, day])
-    pos = F.col("_before") + F.col("_pos_in_day")
-    prev = F.when(F.col("_pos_in_day") > 1, F.col("_prev_in_day")).otherwise(F.col("_prev_day_last"))
+ORDER = ("employee_id", "review_date", "id")
+
+
+def _partition_walker():
+    """The per-partition walk, built as closures so Spark ships it by value
+    (executors need pandas, not this package)."""
+
+    def _emit_runs(pdf, first_is_edge: bool, last_is_edge: bool, part: int):
+        """Positions and predecessor scores for complete runs (one employee each) of a sorted frame."""
+        import pandas as pd
+
+        run = pdf["_run"]
+        grouped = pdf.groupby(run, sort=False)
+        pos = grouped.cumcount() + 1
+        size = grouped["employee_id"].transform("size")
+        prev = grouped["score"].shift(1)
+        edge = pd.Series(False, index=pdf.index)
+        if first_is_edge:
+            edge |= run == run.iloc[0]
+        if last_is_edge:
+            edge |= run == run.iloc[-1]
+        return pdf.drop(columns=["_run"]).assign(
+            _part=part, _pos_in_run=pos.astype("int64"), _from_end_in_run=(size - pos + 1).astype("int64"),
+            _prev_in_run=prev, _edge=edge)
+
+    def _walk_sorted_partition(batches):
+        """Walk one sorted partition: runs of one employee get positions and the
+        previous score inside the run.  Only the run still open at a batch
+        boundary is carried over, so memory is bounded by one employee's run
+        within one partition."""
+        import pandas as pd
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        pending = []            # pieces of the run still open
+        pending_emp = None
+        emitted_first = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            emp = pdf["employee_id"]
+            starts = emp.ne(emp.shift())
+            if pending_emp is not None and emp.iloc[0] == pending_emp:
+                starts.iloc[0] = False
+            run = starts.cumsum()
+            pdf = pdf.assign(_run=run)
+            last = run.iloc[-1]
+            done = pdf[run != last]
+            tail = pdf[run == last]
+            if not done.empty or tail["employee_id"].iloc[0] != pending_emp:
+                # The open run ended inside this batch (or right before it).
+                head_id = run.iloc[0]
+                if pending and not starts.iloc[0]:
+                    head = pd.concat(pending + [done[done["_run"] == head_id]], ignore_index=True)
+                    rest = done[done["_run"] != head_id]
+                else:
+                    head = pd.concat(pending, ignore_index=True) if pending else None
+                    rest = done
+                for piece in (head, rest):
+                    if piece is not None and not piece.empty:
+                        if piece is head and not (pending and not starts.iloc[0]):
+                            piece = piece.assign(_run=-1)
+                        yield _emit_runs(piece.reset_index(drop=True), not emitted_first, False, part)
+                        emitted_first = True
+                pending = [tail.assign(_run=0)]
+            else:
+                pending.append(tail.assign(_run=0))
+            pending_emp = tail["employee_id"].iloc[0]
+        if pending:
+            yield _emit_runs(pd.concat(pending, ignore_index=True), not emitted_first, True, part)
+
+    return _walk_sorted_partition
+
+
+def order_reviews(resolved: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Add ``prev_score``, ``pos`` (1 = first) and ``pos_from_end`` (1 = latest).
+
+    1. Spark range-partitions and sorts the reviews by (employee, date, id);
+       the key is unique, so even the placeholder id's reviews are spread
+       evenly over partitions.
+    2. A pandas pass over each sorted partition numbers the runs of one
+       employee and takes each review's predecessor within the run.
+    3. Employees whose reviews cross a partition edge (at most two per
+       partition) get offsets and the predecessor from the previous
+       partition from a small table, broadcast with that bound.
+    """
+    from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+
+    spark = resolved.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_rows = resolved.repartitionByRange(n, *ORDER).sortWithinPartitions(*ORDER)
+    score_type = resolved.schema["score"].dataType
+    schema = StructType(resolved.schema.fields + [
+        StructField("_part", IntegerType()), StructField("_pos_in_run", LongType()),
+        StructField("_from_end_in_run", LongType()), StructField("_prev_in_run", score_type),
+        StructField("_edge", BooleanType())])
+    walked = sorted_rows.mapInPandas(_partition_walker(), schema).checkpoint()
+    edges = (walked.where(F.col("_edge")).groupBy("_part", "employee_id")
+             .agg(F.count(F.lit(1)).alias("_n"),
+                  F.max_by(F.struct("score"), F.col("_pos_in_run"))["score"].alias("_last")))
+    w = Window.partitionBy("employee_id").orderBy("_part")
+    fix = edges.select(
+        "_part", "employee_id",
+        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.coalesce(F.sum("_n").over(w.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias("_after"),
+        F.lag("_last").over(w).alias("_prev_part_last"))
+    # At most two edge runs per partition: a bounded broadcast.
+    joined = walked.join(F.broadcast(fix), ["_part", "employee_id"], "left")
+    prev = F.when(F.col("_pos_in_run") > 1, F.col("_prev_in_run")).otherwise(F.col("_prev_part_last"))
     return joined.select(
-        *resolved.columns, prev.alias("prev_score"), pos.alias("pos"),
-        (F.col("_total") - pos + 1).alias("pos_from_end"))
+        *resolved.columns, prev.alias("prev_score"),
+        (F.col("_pos_in_run") + F.coalesce(F.col("_before"), F.lit(0))).alias("pos"),
+        (F.col("_from_end_in_run") + F.coalesce(F.col("_after"), F.lit(0))).alias("pos_from_end"))
 
 
 def _delta(score: Column, prev: Column) -> Column:
