@@ -156,3 +156,23 @@ def test_review_order_across_batches_and_partitions(spark):
             prev = hist[k - 1][4] if k else None
             want[r[0]] = (prev, k + 1, len(hist) - k)
     assert got == want
+
+
+def test_stream_score_flag_turning_on_later(spark):
+    d = dt.date
+    # First file: no stored scores at all, so unknown labels read as the default;
+    # the second file brings a stored score, which turns that off for everyone.
+    first = [(1, "A", d(2020, 1, 1), "Pending", None), (2, "B", d(2020, 1, 1), "Good", None)]
+    second = [(3, "C", d(2021, 1, 1), "Poor", 1.5)]
+    emp = builders.employees(spark, [dict(employee_id=e) for e in "ABC"])
+    want = sorted(map(tuple, performance.performance_summary(builders.reviews(spark, first + second), emp).collect()),
+                  key=str)
+    base = tempfile.mkdtemp(prefix="review-stream-flag-")
+    src = os.path.join(base, "src")
+    builders.reviews(spark, first).coalesce(1).write.parquet(os.path.join(src, "p0"))
+    builders.reviews(spark, second).coalesce(1).write.parquet(os.path.join(src, "p1"))
+    state = os.path.join(base, "state")
+    review_summary.start_review_stream(spark, src + "/*", state, files_per_batch=1).awaitTermination()
+    got = sorted(map(tuple, review_summary.current_summary(spark, state, emp).collect()), key=str)
+    assert got == want
+    assert {r.employee_id: r.latest_score for r in review_summary.current_summary(spark, state, emp).collect()}["A"] is None

@@ -159,14 +159,20 @@ def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(Tables(spark, data_dir))
 
 
+def _resolved(t: Tables) -> DataFrame:
+    # One row per dated review with its resolved score: the rows of the trends
+    # table, without the ordering the yearly means do not need.
+    return perf.resolve_scores(t.performance_ratings)
+
+
 def score_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean resolved review score per review year."""
-    return perf.score_by_year(_trends(Tables(spark, data_dir)))
+    return perf.score_by_year(_resolved(Tables(spark, data_dir)))
 
 
 def employee_year_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean resolved score per employee and review year."""
-    return perf.employee_year_scores(_trends(Tables(spark, data_dir)))
+    return perf.employee_year_scores(_resolved(Tables(spark, data_dir)))
 
 
 def trend_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,7 +490,7 @@ def dashboard_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         "salary_band_counts": comp.band_counts(cmp),
         "gap_by_role": comp.gap_by_role(cmp),
         "most_below_market": comp.most_below_market(cmp),
-        "score_by_year": perf.score_by_year(_trends(t)),
+        "score_by_year": perf.score_by_year(_resolved(t)),
         "trend_kpis": perf.trend_kpis(summ),
         "declining_performers": perf.declining_performers(summ),
     }

@@ -24,16 +24,20 @@ SCORE_TYPE = "decimal(4,2)"
 ATTRIBUTES = ("first_name", "last_name", "department", "job_title", "state")
 
 
-def resolve_scores(reviews: DataFrame) -> DataFrame:
+def resolve_scores(reviews: DataFrame, any_score: bool | None = None) -> DataFrame:
     """Reviews with a valid date and a resolved decimal score.
 
     The stored score wins; otherwise the label's score by exact match.  Other
     labels stay null, unless no review carries a stored score at all, in which
     case they get the neutral default.  That test is an uncorrelated EXISTS
-    subquery, evaluated once.
+    subquery, evaluated once; ``any_score`` supplies it when the reviews at
+    hand are only part of the table.
     """
     dated = reviews.where(F.col("review_date").isNotNull())
-    any_score = dated.where(F.col("score").isNotNull()).exists()
+    if any_score is None:
+        any_score = dated.where(F.col("score").isNotNull()).exists()
+    else:
+        any_score = F.lit(bool(any_score))
     resolved = F.coalesce(F.col("score").cast(SCORE_TYPE), label_score(F.col("performance")).cast(SCORE_TYPE),
                           F.when(~any_score, F.lit(NO_SCORES_DEFAULT).cast(SCORE_TYPE)))
     return dated.select("id", "employee_id", "review_date", F.year("review_date").alias("review_year"),
@@ -166,7 +170,10 @@ def _attributes(employees: DataFrame) -> DataFrame:
 
 def performance_trends(reviews: DataFrame, employees: DataFrame) -> DataFrame:
     """One row per dated review with resolved score, year and change from the previous review."""
-    ordered = order_reviews(resolve_scores(reviews))
+    return trends_from_ordered(order_reviews(resolve_scores(reviews)), employees)
+
+
+def trends_from_ordered(ordered: DataFrame, employees: DataFrame) -> DataFrame:
     joined = ordered.join(_attributes(employees), "employee_id", "left")
     return joined.select(
         "id", "employee_id", *ATTRIBUTES, "review_date", F.col("review_year").cast("int"), "performance",
@@ -226,6 +233,7 @@ def performance_summary(reviews: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def score_by_year(trends: DataFrame) -> DataFrame:
+    """Mean resolved score per review year over trend rows (or resolved reviews)."""
     s = F.col("score").cast(SCORE_TYPE)
     agg = trends.groupBy("review_year").agg(F.sum(s).alias("_sum"), F.count(s).alias("_cnt"),
                                             F.count(F.lit(1)).alias("reviews"))
