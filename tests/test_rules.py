@@ -278,3 +278,15 @@ def test_high_only_ranking(spark, small_dir):
     rows = jobs.risk_ranking(spark, small_dir, high_only=True).collect()
     assert rows and all(r.risk_label == "High" for r in rows)
     assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))
+
+
+def test_load_extract_replace_and_append(spark, tmp_path):
+    # Made-up raw extract rows for the test.
+    feed = spark.createDataFrame([(" E1", "A", "B", "2020-01-01", "1,000"), ("E2", "C", "D", "junk", "x")],
+                                 "employee_id string, first_name string, last_name string, hiredate string, salary string")
+    target = str(tmp_path / "employees")
+    assert loads.load_extract(feed, target).count() == 2
+    assert loads.load_extract(feed, target, mode="append").count() == 4
+    assert loads.load_extract(feed, target).count() == 2
+    with pytest.raises(ValueError):
+        loads.load_extract(feed, target, mode="merge")

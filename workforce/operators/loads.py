@@ -65,6 +65,18 @@ def typed_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.where(eid.isNotNull() & (eid != "")).select(*cols, *keep)
 
 
+def load_extract(feed: DataFrame, target: str, mode: str = "overwrite") -> DataFrame:
+    """Write the typed extract rows as the employee table at ``target``.
+
+    ``mode`` is ``overwrite`` (replace the table) or ``append``.  Returns the
+    written table as read back.
+    """
+    from workforce.sources.sinks import write_table
+
+    write_table(typed_feed(feed), target, mode=mode)
+    return feed.sparkSession.read.parquet(target)
+
+
 def append_rows(employees: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Every stored row followed by every new row; nothing deduplicated."""
     return employees.select(*EMPLOYEE_COLUMNS).unionByName(new_rows.select(*EMPLOYEE_COLUMNS))
