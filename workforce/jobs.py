@@ -355,8 +355,12 @@ def smote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candidate(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Test-row probabilities of one candidate from the saved training run."""
     saved_model(spark, data_dir)
-    return spark.read.parquet(os.path.join(model_path(spark, data_dir), "candidates", name))
+    path = os.path.join(model_path(spark, data_dir), "candidates", name)
+    if not models.Bundle.exists_path(spark, os.path.join(path, "_SUCCESS")):
+        saved_model(spark, data_dir, force=True)
+    return spark.read.parquet(path)
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -216,12 +216,14 @@ class Bundle:
                            "training": self.training})
         spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
+    @staticmethod
+    def exists_path(spark: SparkSession, path: str) -> bool:
+        hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
-        jvm = spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(f"{path}/meta")
-        fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        return Bundle.exists_path(spark, f"{path}/meta/_SUCCESS")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Bundle":
