@@ -290,3 +290,15 @@ def test_load_extract_replace_and_append(spark, tmp_path):
     assert loads.load_extract(feed, target).count() == 2
     with pytest.raises(ValueError):
         loads.load_extract(feed, target, mode="merge")
+
+
+def test_scoring_without_saved_model_raises(spark, tmp_path):
+    from workforce import jobs
+    from workforce.operators.models import Bundle
+
+    data = tmp_path / "data"
+    builders.employees(spark, [dict(employee_id="E1")]).write.parquet(str(data / "employees.parquet"))
+    with pytest.raises(FileNotFoundError):
+        jobs.score_attrition(spark, str(data))
+    with pytest.raises(FileNotFoundError):
+        Bundle.load(spark, str(tmp_path / "nothing-here"))

@@ -438,9 +438,14 @@ def predict_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Risk score, tier and global top factors of every active employee."""
+    """Risk score, tier and global top factors of every active employee.
+
+    Uses the model saved by :func:`train_attrition`; raises FileNotFoundError
+    when there is none.
+    """
     t = Tables(spark, data_dir)
-    return models.score_active(_features(t), t.employees, saved_model(spark, data_dir))
+    bundle = models.Bundle.load(spark, model_path(spark, data_dir))
+    return models.score_active(_features(t), t.employees, bundle)
 
 
 def results_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
