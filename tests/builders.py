@@ -1,4 +1,7 @@
-"""Small typed tables built inside tests."""
+"""Small typed tables built inside tests.
+
+Names, dates and amounts here are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

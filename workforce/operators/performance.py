@@ -134,8 +134,11 @@ def order_reviews(resolved: DataFrame, partitions: int | None = None) -> DataFra
 
     spark = resolved.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = resolved.repartitionByRange(n, *ORDER).sortWithinPartitions(*ORDER)
+    # Without an explicit count, adaptive execution merges neighbouring range
+    # partitions up to its advisory size; merged partitions keep the order.
+    ranged = resolved.repartitionByRange(*ORDER) if partitions is None else \
+        resolved.repartitionByRange(partitions, *ORDER)
+    sorted_rows = ranged.sortWithinPartitions(*ORDER)
     score_type = resolved.schema["score"].dataType
     schema = StructType(resolved.schema.fields + [
         StructField("_part", IntegerType()), StructField("_pos_in_run", LongType()),
