@@ -21,6 +21,7 @@ CASES = {
     "gap_by_role": compensation_sql.GAP_BY_ROLE_SQL,
     "most_below_market": compensation_sql.MOST_BELOW_MARKET_SQL,
     "display_columns": compensation_sql.DISPLAY_COLUMNS_SQL,
+    "salary_range_position": compensation_sql.SALARY_RANGE_POSITION_SQL,
     "benchmark_write_back": compensation_sql.BENCHMARK_WRITE_BACK_SQL,
     "live_view": roster_sql.LIVE_VIEW_SQL,
     "state_benchmark_matches": roster_sql.STATE_BENCHMARK_MATCHES_SQL,
@@ -47,6 +48,7 @@ CASES = {
     "migrate_employees": loads_sql.MIGRATE_EMPLOYEES_SQL,
     "append_load": loads_sql.APPEND_LOAD_SQL,
     "insert_ignore": loads_sql.INSERT_IGNORE_SQL,
+    "extract_changes": loads_sql.EXTRACT_CHANGES_SQL,
     "purge_orphan_reviews": loads_sql.PURGE_ORPHAN_REVIEWS_SQL,
     "purge_orphan_risk": loads_sql.PURGE_ORPHAN_RISK_SQL,
     "integrity_audit": loads_sql.INTEGRITY_AUDIT_SQL,

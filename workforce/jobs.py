@@ -95,6 +95,11 @@ def most_below_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return comp.most_below_market(_comparison(Tables(spark, data_dir)))
 
 
+def salary_range_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each salary against the benchmark's low-high range."""
+    return comp.salary_range_position(_comparison(Tables(spark, data_dir)))
+
+
 def display_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar and percentage display text per employee."""
     return comp.display_columns(_comparison(Tables(spark, data_dir)))
@@ -271,6 +276,12 @@ def insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.insert_new_ids(t.employees.select(*EMPLOYEE_COLUMNS), _raw_feed(spark, data_dir))
 
 
+def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract rows that change salary, termdate, department, title or state of a stored employee."""
+    t = Tables(spark, data_dir)
+    return loads.extract_changes(t.employees, _raw_feed(spark, data_dir))
+
+
 def purge_orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews whose employee still exists."""
     t = Tables(spark, data_dir)

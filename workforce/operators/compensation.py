@@ -197,6 +197,26 @@ def most_below_market(comparison: DataFrame, n: int = 20) -> DataFrame:
                       "salary", "benchmark_mid", "salary_vs_market_pct", "salary_band")
 
 
+RANGE_POSITIONS = ("Below Range", "Within Range", "Above Range", "Unknown")
+
+
+def salary_range_position(comparison: DataFrame) -> DataFrame:
+    """Where each salary sits against the benchmark's low-high range.
+
+    Below the low, within [low, high], above the high; Unknown without a
+    salary or without both ends of the range.  ``range_pct`` is the position
+    inside the range in percent (0 at low, 100 at high), 1 decimal.
+    """
+    s = F.col("salary").cast("double")
+    lo, hi = F.col("benchmark_low"), F.col("benchmark_high")
+    known = s.isNotNull() & lo.isNotNull() & hi.isNotNull()
+    position = (F.when(~known, F.lit(RANGE_POSITIONS[3])).when(s < lo, F.lit(RANGE_POSITIONS[0]))
+                .when(s > hi, F.lit(RANGE_POSITIONS[2])).otherwise(F.lit(RANGE_POSITIONS[1])))
+    pct = F.when(known & (hi > lo), round_even((s - lo) / (hi - lo) * F.lit(100.0), 1))
+    return comparison.select("employee_id", "job_title", "salary", "benchmark_low", "benchmark_high",
+                             position.alias("range_position"), pct.alias("range_pct"))
+
+
 def display_columns(comparison: DataFrame) -> DataFrame:
     return comparison.select(
         "employee_id",

@@ -194,3 +194,17 @@ SELECT CAST((SELECT coalesce(max(id), 0) FROM salary_benchmarks) + row_number()
        CAST(benchmark_high AS DECIMAL(12,2)) AS benchmark_high, source, as_of_date
 FROM bench WHERE source IS NOT NULL
 """
+
+SALARY_RANGE_POSITION_SQL = f"""
+WITH {_COMPARISON_CTE}
+SELECT employee_id, job_title, salary, benchmark_low, benchmark_high,
+       CASE WHEN salary IS NULL OR benchmark_low IS NULL OR benchmark_high IS NULL THEN 'Unknown'
+            WHEN CAST(salary AS DOUBLE) < benchmark_low THEN 'Below Range'
+            WHEN CAST(salary AS DOUBLE) > benchmark_high THEN 'Above Range'
+            ELSE 'Within Range' END AS range_position,
+       CASE WHEN salary IS NOT NULL AND benchmark_low IS NOT NULL AND benchmark_high IS NOT NULL
+                 AND benchmark_high > benchmark_low
+            THEN round_even((CAST(salary AS DOUBLE) - benchmark_low) / (benchmark_high - benchmark_low) * 100.0 * 10.0, 0)
+                 / 10.0 + 0.0 END AS range_pct
+FROM cmp
+"""

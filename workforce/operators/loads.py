@@ -77,6 +77,29 @@ def load_extract(feed: DataFrame, target: str, mode: str = "overwrite") -> DataF
     return feed.sparkSession.read.parquet(target)
 
 
+# Stored columns an extract row may change for an existing employee.
+TRACKED_CHANGES = ("salary", "termdate", "department", "job_title", "state")
+
+
+def extract_changes(employees: DataFrame, feed: DataFrame) -> DataFrame:
+    """Typed extract rows of stored employees that change a tracked column.
+
+    One row per such extract row (repeated landings included), with the
+    stored and the extracted value of each tracked column and the names of
+    the columns that differ (null-safe comparison).  Both sides are keyed by
+    employee id, so this is one shuffle join.
+    """
+    typed = typed_feed(feed, keep=("source_file", "extracted_at"))
+    stored = employees.select("employee_id", *[F.col(c).alias(f"stored_{c}") for c in TRACKED_CHANGES])
+    joined = typed.join(stored, "employee_id", "inner")
+    changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"stored_{c}")), F.lit(c))
+                                 for c in TRACKED_CHANGES]), lambda x: x.isNotNull())
+    out = joined.select("employee_id", "source_file", "extracted_at",
+                        *[col for c in TRACKED_CHANGES for col in (F.col(f"stored_{c}"), F.col(c).alias(f"new_{c}"))],
+                        F.array_join(changed, ",").alias("changed_columns"))
+    return out.where(F.col("changed_columns") != "")
+
+
 def append_rows(employees: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Every stored row followed by every new row; nothing deduplicated."""
     return employees.select(*EMPLOYEE_COLUMNS).unionByName(new_rows.select(*EMPLOYEE_COLUMNS))

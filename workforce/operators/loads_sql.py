@@ -13,7 +13,7 @@ _TYPED_FEED = f"""
 SELECT {_TRIM} AS employee_id, first_name, last_name, gender,
        {_date('birthdate')} AS birthdate, {_date('hiredate')} AS hiredate, {_date('termdate')} AS termdate,
        department, job_title, state, city, education_level,
-       TRY_CAST(replace(salary, ',', '') AS DECIMAL(12,2)) AS salary, extracted_at
+       TRY_CAST(replace(salary, ',', '') AS DECIMAL(12,2)) AS salary, extracted_at, source_file
 FROM employee_feed
 WHERE {_TRIM} IS NOT NULL AND {_TRIM} <> ''
 """
@@ -81,3 +81,17 @@ INTEGRITY_AUDIT_SQL = "\nUNION ALL\n".join([
     _orphans("performance_ratings"),
     _orphans("attrition_risk"),
 ])
+
+_TRACKED = ("salary", "termdate", "department", "job_title", "state")
+
+EXTRACT_CHANGES_SQL = f"""
+WITH f AS ({_TYPED_FEED}),
+j AS (
+  SELECT f.employee_id, f.source_file, f.extracted_at,
+         {", ".join(f"e.{c} AS stored_{c}, f.{c} AS new_{c}" for c in _TRACKED)},
+         concat_ws(',', {", ".join(f"CASE WHEN f.{c} IS DISTINCT FROM e.{c} THEN '{c}' END" for c in _TRACKED)})
+           AS changed_columns
+  FROM f JOIN employees e ON e.employee_id = f.employee_id
+)
+SELECT * FROM j WHERE changed_columns <> ''
+"""
