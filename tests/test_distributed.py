@@ -176,3 +176,33 @@ def test_stream_score_flag_turning_on_later(spark):
     got = sorted(map(tuple, review_summary.current_summary(spark, state, emp).collect()), key=str)
     assert got == want
     assert {r.employee_id: r.latest_score for r in review_summary.current_summary(spark, state, emp).collect()}["A"] is None
+
+
+@pytest.mark.parametrize("buckets", [3, 50])
+def test_exact_quantiles_match_numpy(spark, buckets):
+    from workforce.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(buckets)
+    rows = []
+    for g, n in (("one", 1), ("two", 2), ("ties", 400), ("hot", 6000), ("wide", 900)):
+        for _ in range(n):
+            v = rnd.choice([5.0, 7.5]) if g == "ties" else rnd.uniform(-1e6, 1e6) if g == "wide" else float(rnd.randint(0, 99))
+            rows.append((g, v))
+    rows += [("hot", None), (None, 3.0)]
+    df = spark.createDataFrame(rows, "k string, x double").repartition(7)
+    qs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    # A limit of 0 forces the distributed path; the default takes the in-memory one here.
+    for limit in (0, 10 ** 6):
+        got = {r.k: r for r in exact_quantiles(df, "k", "x", qs, [f"q{i}" for i in range(len(qs))], buckets=buckets,
+                                               in_memory_limit=limit).collect()}
+        _check_quantiles(got, rows, qs)
+
+
+def _check_quantiles(got, rows, qs):
+    assert set(got) == {"one", "two", "ties", "hot", "wide"}
+    for g in got:
+        vals = np.array(sorted(v for k, v in rows if k == g and v is not None))
+        assert got[g].n == len(vals)
+        for i, q in enumerate(qs):
+            want = np.quantile(vals, q)  # linear interpolation at q * (n - 1)
+            assert got[g][f"q{i}"] == pytest.approx(want, rel=1e-12, abs=1e-9)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from workforce.functions.dates import as_of_lit, fractional_years
 from workforce.functions.numeric import round_even
 from workforce.operators.joins import join_lookup
+from workforce.operators.quantiles import exact_quantiles
 from workforce.operators.roster import HQ_STATE, location_bucket
 
 LABEL = "is_terminated"
@@ -172,15 +173,25 @@ def encode(col: Column, values: list[str]) -> Column:
     return F.coalesce(code, F.lit(UNSEEN_CODE)).cast("double")
 
 
+def _long_numeric(features: DataFrame, numeric) -> DataFrame:
+    """(feature, value) rows: every numeric feature value, nulls included."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in numeric])
+    return features.select(F.inline(pairs))
+
+
 def medians(features: DataFrame, numeric=NUMERIC_FEATURES) -> DataFrame:
-    """Exact median and null count per numeric feature, one row each."""
-    aggs = []
-    for c in numeric:
-        aggs += [F.median(F.col(c).cast("double")).alias(f"m_{c}"), F.count_if(F.col(c).isNull()).alias(f"n_{c}")]
-    wide = features.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"m_{c}").alias("median"),
-                              F.col(f"n_{c}").alias("missing")) for c in numeric])
-    return wide.select(F.inline(rows))
+    """Exact median and null count per numeric feature, one row each.
+
+    All features are medianed in one pass over (feature, value) rows with
+    :func:`exact_quantiles`, which does not gather a feature's values in one task.
+    """
+    numeric = tuple(numeric)
+    long = _long_numeric(features, numeric)
+    missing = long.groupBy("feature").agg(F.count_if(F.col("value").isNull()).alias("missing"))
+    med = exact_quantiles(long, "feature", "value", [0.5], ["median"]).drop("n")
+    names = features.sparkSession.createDataFrame([(c, i) for i, c in enumerate(numeric)], "feature string, _i int")
+    return (names.join(missing, "feature", "left").join(med, "feature", "left")
+            .orderBy("_i").select("feature", "median", F.coalesce("missing", F.lit(0)).alias("missing")))
 
 
 def category_codes(features: DataFrame, categorical=CATEGORICAL_FEATURES) -> DataFrame:
@@ -200,8 +211,9 @@ def fit_preprocessing(train: DataFrame, numeric=NUMERIC_FEATURES, categorical=CA
     numeric, categorical = tuple(numeric), tuple(categorical)
     prep = Preprocessing(numeric, categorical)
     if numeric:
-        row = train.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in numeric]).first()
-        prep.medians = {c: row[c] for c in numeric}
+        # Seven fitted numbers reach the driver.
+        prep.medians = {c: None for c in numeric}
+        prep.medians.update({r["feature"]: r["median"] for r in medians(train, numeric).collect()})
         filled = [F.coalesce(F.col(c).cast("double"), F.lit(prep.medians[c]).cast("double")) for c in numeric]
         stats = train.agg(*[F.avg(x).alias(f"a_{c}") for x, c in zip(filled, numeric)],
                           *[F.stddev_pop(x).alias(f"s_{c}") for x, c in zip(filled, numeric)]).first()

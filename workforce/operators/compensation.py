@@ -18,6 +18,7 @@ from workforce.functions.labels import SALARY_BANDS, salary_band
 from workforce.functions.numeric import round_even
 from workforce.functions.text import dollars, signed_percent, title_key
 from workforce.operators.joins import join_lookup
+from workforce.operators.quantiles import exact_quantiles
 from workforce.operators.ranking import top_n
 from workforce.sources.wages import flatten_wages, latest_wage_per_series
 
@@ -36,17 +37,14 @@ def title_quartiles(employees: DataFrame) -> DataFrame:
     """Exact 25/50/75th salary percentiles per exact title (>= 3 salaries).
 
     Linear interpolation at position q * (n - 1); rounded half to even.
-    ``percentile`` keeps one counter per distinct salary of a title, so the
-    memory per title grows with distinct amounts, not with rows; use
-    :func:`title_quartiles_approx` for very large titles.
+    :func:`exact_quantiles` never gathers one title's salaries in one task,
+    so a title holding a third of all staff is spread like any other.
     """
-    stats = (employees.where(F.col("job_title").isNotNull() & F.col("salary").isNotNull())
-             .groupBy("job_title")
-             .agg(F.count("salary").alias("salary_count"),
-                  F.percentile(F.col("salary").cast("double"), F.array(*[F.lit(q) for q in QUARTILES])).alias("_p")))
-    return stats.where(F.col("salary_count") >= MIN_QUARTILE_SALARIES).select(
-        "job_title", "salary_count",
-        *[round_even(F.col("_p")[i]).alias(n) for i, n in enumerate(("p25", "p50", "p75"))])
+    q = exact_quantiles(employees.where(F.col("job_title").isNotNull()), "job_title", "salary",
+                        list(QUARTILES), ["_q1", "_q2", "_q3"])
+    return q.where(F.col("n") >= MIN_QUARTILE_SALARIES).select(
+        "job_title", F.col("n").alias("salary_count"),
+        *[round_even(F.col(c)).alias(n) for c, n in zip(("_q1", "_q2", "_q3"), ("p25", "p50", "p75"))])
 
 
 def title_quartiles_approx(employees: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -69,15 +67,14 @@ def build_benchmarks(employees: DataFrame, wage_series: DataFrame, pay_bands: Da
                      as_of: dt.date | str | None = None) -> DataFrame:
     """One benchmark row per distinct non-null job title of the employees.
 
-    A single aggregation over employees yields both the title list and the
-    quartiles; the three lookups are small and join by exact title.
+    The title list comes from one aggregation over employees, the quartiles
+    from :func:`exact_quantiles`; the three lookups are small and join by
+    exact title.
     """
-    stats = (employees.where(F.col("job_title").isNotNull())
-             .groupBy("job_title")
-             .agg(F.count("salary").alias("n"),
-                  F.percentile(F.col("salary").cast("double"),
-                               F.array(*[F.lit(q) for q in QUARTILES])).alias("_p")))
-    out = stats
+    titled = employees.where(F.col("job_title").isNotNull())
+    titles = titled.groupBy("job_title").agg(F.count("salary").alias("n"))
+    quarts = exact_quantiles(titled, "job_title", "salary", list(QUARTILES), ["_q1", "_q2", "_q3"]).drop("n")
+    out = titles.join(quarts, "job_title", "left")
     if use_market and wage_responses is not None:
         wages = latest_wage_per_series(flatten_wages(wage_responses))
         market = (wage_series.select("job_title", "series_id")
@@ -95,7 +92,7 @@ def build_benchmarks(employees: DataFrame, wage_series: DataFrame, pay_bands: Da
                           round_even(wage * F.lit(MARKET_HIGH)).alias("high"), F.lit(MARKET_SOURCE).alias("source"))
     static_row = F.struct(F.col("band_low").cast("double").alias("low"), F.col("band_mid").cast("double").alias("mid"),
                           F.col("band_high").cast("double").alias("high"), F.lit(STATIC_SOURCE).alias("source"))
-    quart_row = F.struct(*[round_even(F.col("_p")[i]).alias(n) for i, n in enumerate(("low", "mid", "high"))],
+    quart_row = F.struct(*[round_even(F.col(c)).alias(n) for c, n in zip(("_q1", "_q2", "_q3"), ("low", "mid", "high"))],
                          F.lit(QUARTILE_SOURCE).alias("source"))
     chosen = (F.when(wage.isNotNull(), market_row)
               .when(F.col("_in_bands").isNotNull(), static_row)
