@@ -206,3 +206,33 @@ def _check_quantiles(got, rows, qs):
         for i, q in enumerate(qs):
             want = np.quantile(vals, q)  # linear interpolation at q * (n - 1)
             assert got[g][f"q{i}"] == pytest.approx(want, rel=1e-12, abs=1e-9)
+
+
+def test_weighted_neighbours_and_copies(spark):
+    # Three copies of the origin, two of (1, 0), one far point.
+    rows = [(0, 0.0, 0.0, 3), (1, 1.0, 0.0, 2), (2, 10.0, 10.0, 1)]
+    df = spark.createDataFrame(rows, "_vid bigint, a double, b double, _w bigint")
+    got = {}
+    for r in attrition.exact_neighbours(df, ["a", "b"], k=3, key="_vid", weight="_w").collect():
+        got.setdefault(r["_vid"], []).append((r["nb_key"], r["cum_before"]))
+    # The origin's two other copies fill two ranks; one more point is needed: (1, 0).
+    assert sorted(got[0]) == [(1, 0)]
+    # (1, 0): one copy of itself, then the origin's three copies cover the rest.
+    assert sorted(got[1]) == [(0, 0)]
+    assert sorted(got[2]) == [(0, 2), (1, 0)]
+
+
+def test_smote_with_many_copies(spark):
+    # 40 identical leavers and 5 distinct ones against 200 stayers.
+    rows = [(f"c{i}", 1, 1.0, 1.0) for i in range(40)] + [(f"d{i}", 1, float(i), -float(i)) for i in range(5)]
+    rows += [(f"s{i}", 0, float(i % 7), float(i % 11)) for i in range(200)]
+    df = spark.createDataFrame(rows, "employee_id string, is_terminated int, a double, b double")
+    out = attrition.smote(df, ["a", "b"])
+    counts = {r.is_terminated: r["count"] for r in out.groupBy("is_terminated").count().collect()}
+    assert counts == {0: 200, 1: 200}
+    pts = {(r.a, r.b) for r in out.where("is_terminated = 1 and not is_synthetic").collect()}
+    for r in out.where("is_synthetic").collect():
+        # Every synthetic point lies on a segment between two leaver points.
+        assert any(abs((r.a - x1) * (y2 - x2) - (r.b - x2) * (y1 - x1)) < 1e-9
+                   and min(x1, y1) - 1e-9 <= r.a <= max(x1, y1) + 1e-9
+                   for (x1, x2) in pts for (y1, y2) in pts)

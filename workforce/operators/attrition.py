@@ -307,61 +307,81 @@ def _principal_directions(pts: DataFrame, cols: list[str], dims: int) -> tuple[n
 
 
 def exact_neighbours(points: DataFrame, cols: list[str], k: int = NEIGHBOURS, seed: int = SEED,
-                     key: str = "_pid", grid_dims: int = 3) -> DataFrame:
+                     key: str = "_pid", grid_dims: int = 3, weight: str | None = None) -> DataFrame:
     """The k nearest other points of every point by Euclidean distance (ties by key).
 
+    With ``weight``, each row stands for that many identical points (copies
+    are each other's neighbours at distance 0), and a row's neighbours are
+    the other rows, nearest first, until they cover the k nearest points;
+    ``cum_before`` is the number of points in nearer neighbour rows.
+
     Points are projected on their top principal directions (orthonormal, so
     no projected difference exceeds the true distance) and binned into a grid
     of cell width w.  Each point is compared only with the points of its own
     and the neighbouring cells, an equi-join on the cell coordinates.  Any
     point outside that block differs by more than w in some direction, so
-    when a point's k-th best distance inside is at most w, its answer is
+    when a point's k-th nearest distance inside is at most w, its answer is
     exact.  Unsettled points retry with cells twice as wide; once a cell spans
     the whole projected range every remaining point has seen all others.  So
     the result is always exact, and only sparse outliers pay for wide cells.
 
-    Returns (key, nb_rank, nb_key, dist) with nb_rank 1..min(k, n - 1).
+    Returns (key, nb_rank, nb_key, dist, nb_weight, cum_before).
     """
     import itertools
 
     spark = points.sparkSession
-    pts = points.select(key, *cols)
+    w_col = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    pts = points.select(key, *cols, w_col.alias("_w"))
     dims = max(1, min(grid_dims, len(cols)))
     directions, n = _principal_directions(pts, cols, dims)
+    total = pts.agg(F.sum("_w")).first()[0] or 0
+    empty = spark.createDataFrame([], f"{key} bigint, nb_rank int, nb_key bigint, dist double, "
+                                      f"nb_weight bigint, cum_before bigint")
     if n < 2:
-        return spark.createDataFrame([], f"{key} bigint, nb_rank int, nb_key bigint, dist double")
+        return empty
+    # Other points each row must cover: k (or all others), less its own copies.
+    want = min(k, total - 1)
     proj = [f"_g{j}" for j in range(dims)]
-    pts = pts.select("*", *[_dot(cols, directions[:, j]).alias(proj[j]) for j in range(dims)]).checkpoint()
+    pts = pts.select("*", *[_dot(cols, directions[:, j]).alias(proj[j]) for j in range(dims)],
+                     F.greatest(F.lit(want) - (F.col("_w") - 1), F.lit(0)).alias("_need")).checkpoint()
     b = pts.agg(*[F.min(c).alias(f"lo{j}") for j, c in enumerate(proj)],
                 *[F.max(c).alias(f"hi{j}") for j, c in enumerate(proj)]).first()
     spans = [max(b[f"hi{j}"] - b[f"lo{j}"], 1e-12) for j in range(dims)]
-    # Start with cells holding about 2k points each on average.
+    # Start with cells holding about 2k rows each on average.
     width = max((float(np.prod(spans)) * 2 * k / n) ** (1.0 / dims), 1e-9)
     offsets = F.array(*[F.struct(*[F.lit(o).alias(f"o{j}") for j, o in enumerate(combo)])
                         for combo in itertools.product((-1, 0, 1), repeat=dims)])
 
     settled_parts = []
-    pending = pts.select(key)
+    pending = pts.where(F.col("_need") > 0).select(key)
+    if pending.isEmpty():
+        return empty
     while True:
         cells = [F.floor(F.col(c) / width).cast("bigint") for c in proj]
-        q = (pending.join(pts, key).select(key, *cols, *[cells[j].alias(f"_c{j}") for j in range(dims)])
+        q = (pending.join(pts, key).select(key, "_need", *cols, *[cells[j].alias(f"_c{j}") for j in range(dims)])
              .withColumn("_o", F.explode(offsets))
-             .select(key, *cols, *[(F.col(f"_c{j}") + F.col(f"_o.o{j}")).alias(f"_q{j}") for j in range(dims)]))
-        r = pts.select(key, *cols, *[cells[j].alias(f"_r{j}") for j in range(dims)])
+             .select(key, "_need", *cols, *[(F.col(f"_c{j}") + F.col(f"_o.o{j}")).alias(f"_q{j}") for j in range(dims)]))
+        r = pts.select(key, "_w", *cols, *[cells[j].alias(f"_r{j}") for j in range(dims)])
         cond = F.col(f"q.{key}") != F.col(f"r.{key}")
         for j in range(dims):
             cond = cond & (F.col(f"q._q{j}") == F.col(f"r._r{j}"))
         pairs = (q.alias("q").join(r.alias("r"), cond)
-                 .select(F.col(f"q.{key}").alias(key), F.col(f"r.{key}").alias("nb_key"), _dist(cols, "q", "r").alias("dist")))
-        ranked = pairs.withColumn("nb_rank", F.row_number().over(
-            Window.partitionBy(key).orderBy("dist", "nb_key"))).where(F.col("nb_rank") <= k).checkpoint()
+                 .select(F.col(f"q.{key}").alias(key), F.col("q._need").alias("_need"),
+                         F.col(f"r.{key}").alias("nb_key"), F.col("r._w").alias("nb_weight"),
+                         _dist(cols, "q", "r").alias("dist")))
+        wq = Window.partitionBy(key).orderBy("dist", "nb_key")
+        ranked = (pairs.withColumn("nb_rank", F.row_number().over(wq))
+                  .withColumn("cum_before", F.coalesce(F.sum("nb_weight").over(
+                      wq.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                  .where(F.col("cum_before") < F.col("_need")).checkpoint())
         if all(width >= sp for sp in spans):
             # Every cell block now covers the whole projected range: all other
             # points were candidates, so every answer is exact.
             settled_parts.append(ranked)
             break
-        status = ranked.groupBy(key).agg(F.count(F.lit(1)).alias("_c"), F.max("dist").alias("_kd"))
-        ok = status.where((F.col("_c") >= min(k, n - 1)) & (F.col("_kd") <= width)).select(key)
+        status = ranked.groupBy(key).agg(F.sum("nb_weight").alias("_c"), F.max("dist").alias("_kd"),
+                                         F.first("_need").alias("_need"))
+        ok = status.where((F.col("_c") >= F.col("_need")) & (F.col("_kd") <= width)).select(key)
         settled_parts.append(ranked.join(ok, key, "left_semi"))
         pending = pending.join(ok, key, "left_anti").checkpoint()
         if pending.isEmpty():
@@ -370,7 +390,8 @@ def exact_neighbours(points: DataFrame, cols: list[str], k: int = NEIGHBOURS, se
     out = settled_parts[0]
     for part in settled_parts[1:]:
         out = out.unionByName(part)
-    return out.select(key, F.col("nb_rank").cast("int"), "nb_key", "dist")
+    return out.select(key, F.col("nb_rank").cast("int"), "nb_key", "dist", F.col("nb_weight").cast("bigint"),
+                      F.col("cum_before").cast("bigint"))
 
 
 def _unit_hash(*cols: Column) -> Column:
@@ -385,8 +406,10 @@ def smote(train: DataFrame, cols: list[str], k: int = NEIGHBOURS, seed: int = SE
 
     Each synthetic row is x + u * (y - x) with x a row of the smaller class, y
     one of its k nearest other rows of that class and u in [0, 1); the
-    neighbour and u come from hashes of x's key and the sample number.
-    Samples are spread evenly over the smaller class's rows.
+    neighbour's rank and u come from hashes of x's key and the sample number.
+    Samples are spread evenly over the smaller class's rows.  Copies of x
+    are its nearest rows (distance 0), so they are searched once, as one
+    vector with a multiplicity.
     """
     from workforce.operators.ranking import global_rank
     from workforce.session import checkpoint_root
@@ -404,19 +427,28 @@ def smote(train: DataFrame, cols: list[str], k: int = NEIGHBOURS, seed: int = SE
     mins = global_rank(base.where(F.col(label) == minority), [F.xxhash64(F.lit(seed), F.col(key)).asc(), F.col(key).asc()],
                        rank_col="_pid")
     mins = mins.withColumn("_pid", F.col("_pid") - 1).checkpoint()
-    nbrs = exact_neighbours(mins.select("_pid", *cols), cols, k=k, seed=seed)
-    avail = nbrs.groupBy("_pid").agg(F.count(F.lit(1)).alias("_k"))
+    # Identical rows collapse to one vector with a multiplicity, so a large
+    # group of copies costs one point in the neighbour search.
+    vecs = mins.groupBy(*cols).agg(F.min("_pid").alias("_vid"), F.count(F.lit(1)).alias("_w")).checkpoint()
+    nbrs = exact_neighbours(vecs.select("_vid", *cols, "_w"), cols, k=k, seed=seed, key="_vid", weight="_w")
+    same = [mins[c].eqNullSafe(vecs[c]) for c in cols]
+    mins = mins.join(vecs.select(*[F.col(c) for c in cols], "_vid", "_w"), same).select(mins["*"], "_vid", "_w")
 
     per_row, extra = divmod(need, n_min)
     reps = F.lit(per_row) + F.when(F.col("_pid") < extra, 1).otherwise(0)
     samples = (mins.withColumn("_reps", reps).where(F.col("_reps") > 0)
-               .withColumn("_j", F.explode(F.sequence(F.lit(1), F.col("_reps"))))
-               .join(avail, "_pid", "left"))
-    pick = (F.floor(_unit_hash(F.lit(seed), F.col(key), F.col("_j"), F.lit(1)) * F.col("_k")) + 1).cast("int")
-    samples = samples.withColumn("nb_rank", pick).withColumn("_u", _unit_hash(F.lit(seed), F.col(key), F.col("_j"), F.lit(2)))
-    nb_vals = mins.select(F.col("_pid").alias("nb_key"), *[F.col(c).alias(f"_y_{c}") for c in cols])
-    joined = (samples.join(nbrs.select("_pid", "nb_rank", "nb_key"), ["_pid", "nb_rank"], "left")
-              .join(nb_vals, "nb_key", "left"))
+               .withColumn("_j", F.explode(F.sequence(F.lit(1), F.col("_reps")))))
+    # Rank (1..k) of the chosen neighbour among the k nearest other rows; the
+    # first (copies - 1) ranks are x's own copies.
+    k_avail = min(k, n_min - 1)
+    pick = (F.floor(_unit_hash(F.lit(seed), F.col(key), F.col("_j"), F.lit(1)) * F.lit(k_avail)) + 1).cast("long")
+    samples = (samples.withColumn("_r", pick - (F.col("_w") - 1))
+               .withColumn("_u", _unit_hash(F.lit(seed), F.col(key), F.col("_j"), F.lit(2))))
+    nb = nbrs.select(F.col("_vid").alias("_nv"), "nb_key", "nb_weight", "cum_before")
+    band = ((F.col("_vid") == F.col("_nv")) & (F.col("cum_before") < F.col("_r"))
+            & (F.col("_r") <= F.col("cum_before") + F.col("nb_weight")))
+    nb_vals = vecs.select(F.col("_vid").alias("nb_key"), *[F.col(c).alias(f"_y_{c}") for c in cols])
+    joined = samples.join(nb, band, "left").join(nb_vals, "nb_key", "left")
     synth = joined.select(
         F.lit(None).cast("string").alias(key), F.lit(True).alias("is_synthetic"), F.lit(minority).cast("int").alias(label),
         *[(F.col(c) + F.col("_u") * (F.coalesce(F.col(f"_y_{c}"), F.col(c)) - F.col(c))).alias(c) for c in cols])
