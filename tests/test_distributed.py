@@ -236,3 +236,25 @@ def test_smote_with_many_copies(spark):
         assert any(abs((r.a - x1) * (y2 - x2) - (r.b - x2) * (y1 - x1)) < 1e-9
                    and min(x1, y1) - 1e-9 <= r.a <= max(x1, y1) + 1e-9
                    for (x1, x2) in pts for (y1, y2) in pts)
+
+
+def test_refresh_tasks_write_their_exports(spark, small_dir, tmp_path):
+    from workforce.plans import refresh
+
+    out, models_dir = str(tmp_path / "out"), str(tmp_path / "model")
+    emp = jobs.Tables(spark, small_dir).employees.count()
+    salary = {r.export: r.rows for r in refresh.full_refresh(spark, small_dir, out, models_dir, task="salary").collect()}
+    assert set(salary) == {"salary_benchmark", "salary_comparison"}
+    assert salary["salary_comparison"] == emp
+    assert salary["salary_benchmark"] == jobs.build_salary_benchmarks(spark, small_dir).count()
+    live = {r.export: r.rows for r in refresh.full_refresh(spark, small_dir, out, models_dir, task="live").collect()}
+    assert live == {"hr_live_export": emp}
+    perf = {r.export: r.rows for r in refresh.full_refresh(spark, small_dir, out, models_dir, task="performance").collect()}
+    reviews = jobs.Tables(spark, small_dir).performance_ratings
+    assert perf["performance_trends"] == reviews.where("review_date is not null").count()
+    assert perf["performance_summary"] == reviews.where("review_date is not null").select("employee_id").distinct().count()
+    # Benchmarks were written back as national rows before the live view ran.
+    stored = spark.read.parquet(os.path.join(out, "store", "salary_benchmarks"))
+    assert stored.count() == jobs.Tables(spark, small_dir).salary_benchmarks.count() + salary["salary_benchmark"]
+    with pytest.raises(ValueError):
+        refresh.full_refresh(spark, small_dir, out, models_dir, task="nightly")
