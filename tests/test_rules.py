@@ -302,3 +302,51 @@ def test_scoring_without_saved_model_raises(spark, tmp_path):
         jobs.score_attrition(spark, str(data))
     with pytest.raises(FileNotFoundError):
         Bundle.load(spark, str(tmp_path / "nothing-here"))
+
+
+def _risk(spark, rows):
+    return spark.createDataFrame([(e, Decimal(str(s)), "x", None, None, None, None, None) for e, s in rows],
+                                 "employee_id string, risk_score decimal(5,4), risk_label string, top_factor_1 string, "
+                                 "top_factor_2 string, top_factor_3 string, model_version string, scored_at timestamp_ntz")
+
+
+def test_stored_auc_counts_ties_half(spark):
+    from workforce.operators import risk
+
+    rnd = __import__("random").Random(3)
+    emps, scores = [], []
+    for i in range(300):
+        left = rnd.random() < 0.3
+        emps.append(dict(employee_id=f"E{i}", termdate=dt.date(2020, 1, 1) if left else None))
+        scores.append((f"E{i}", rnd.choice([0.1, 0.25, 0.5, 0.5, 0.9]) if left else rnd.choice([0.1, 0.25, 0.5])))
+    scores.append(("ghost", 0.99))  # an id with no employee row is ignored
+    got = risk.roc_auc(_risk(spark, scores), builders.employees(spark, emps)).first()
+    label = {e["employee_id"]: e["termdate"] is not None for e in emps}
+    pos = [s for e, s in scores if label.get(e) is True]
+    neg = [s for e, s in scores if label.get(e) is False]
+    wins = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg)
+    assert (got.leavers, got.stayers) == (len(pos), len(neg))
+    assert got.auc == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-12)
+
+
+def test_classification_report_zero_denominators(spark):
+    from workforce.operators import risk
+
+    emps = builders.employees(spark, [dict(employee_id="A", termdate=None), dict(employee_id="B", termdate=None)])
+    rows = {r["class"]: r for r in risk.classification_report(_risk(spark, [("A", 0.1), ("B", 0.2)]), emps).collect()}
+    assert (rows["1"].precision, rows["1"].recall, rows["1"].f1, rows["1"].support) == (0.0, 0.0, 0.0, 0)
+    assert (rows["0"].precision, rows["0"].recall, rows["0"].f1, rows["0"].support) == (1.0, 1.0, 1.0, 2)
+    assert rows["accuracy"].f1 == 1.0 and rows["accuracy"].precision is None
+    assert rows["macro avg"].f1 == 0.5 and rows["weighted avg"].f1 == 1.0
+
+
+def test_wage_values_as_json_numbers(spark):
+    import json
+
+    # Made-up service response for the test.
+    payload = json.dumps({"status": "REQUEST_SUCCEEDED", "Results": {"series": [
+        {"seriesID": "N", "data": [{"value": 91500}]}, {"seriesID": "E", "data": [{"value": ""}]}]}})
+    df = spark.createDataFrame([(1, dt.datetime(2025, 1, 1), "2024", payload)],
+                               "response_id bigint, requested_at timestamp_ntz, request_year string, payload string")
+    got = {r.series_id: r.wage for r in flatten_wages(df).collect()}
+    assert got == {"N": 91500.0, "E": None}
