@@ -479,9 +479,19 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- dashboards, exports, refresh and streaming ---------------------------------
 
+def _concurrently(*builders):
+    """Build independent inputs at once: their eager steps (materialised
+    lookups, the ordered review history) run as concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        return [f.result() for f in [pool.submit(b) for b in builders]]
+
+
 def _wide(t: Tables) -> DataFrame:
     view = roster.live_view(t.employees, t.attrition_risk, t.salary_benchmarks)
-    return dashboard.employee_wide(view, _comparison(t), _summary(t))
+    cmp, summ = _concurrently(lambda: _comparison(t), lambda: _summary(t))
+    return dashboard.employee_wide(view, cmp, summ)
 
 
 def employee_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -497,8 +507,7 @@ def indicator_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table behind the overview, risk, salary and performance tabs, in long form."""
     t = Tables(spark, data_dir)
-    cmp = _comparison(t)
-    summ = _summary(t)
+    cmp, summ = _concurrently(lambda: _comparison(t), lambda: _summary(t))
     view = t.employees.select(roster.employment_status(F.col("termdate")).alias("status"))
     parts = {
         "headcount_kpis": roster.headcount_kpis(view),
