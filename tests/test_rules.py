@@ -350,3 +350,26 @@ def test_wage_values_as_json_numbers(spark):
                                "response_id bigint, requested_at timestamp_ntz, request_year string, payload string")
     got = {r.series_id: r.wage for r in flatten_wages(df).collect()}
     assert got == {"N": 91500.0, "E": None}
+
+
+def test_review_extract_and_missing_inputs(spark, tmp_path):
+    from workforce.sources import csv_extract
+
+    # Made-up review rows for the test.
+    path = tmp_path / "reviews.csv"
+    path.write_text("Employee ID,Review Date,Performance,Score\n"
+                    " E1,2021-12-31,Good,4.0\nE1,2021-12-31,Poor,1.0\nE1,12/31/2020,Good,\nE2,bad,Good,3\n")
+    rows = csv_extract.read_review_extract(spark, str(path)).orderBy("id").collect()
+    assert [(r.id, r.employee_id, r.score) for r in rows] == [
+        (1, "E1", None), (2, "E1", Decimal("1.00")), (3, "E1", Decimal("4.00")), (4, "E2", Decimal("3.00"))]
+    assert rows[0].review_date == dt.date(2020, 12, 31) and rows[3].review_date is None
+    empty = csv_extract.read_extract_or_empty(spark, str(tmp_path / "absent.csv"), ["employee_id", "risk_score"])
+    assert empty.count() == 0 and empty.columns == ["employee_id", "risk_score"]
+    assert csv_extract.normalise_header(" Job Title ") == "job_title"
+    assert csv_extract.normalise_header("EmployeeID") == "employee_id"
+
+
+def test_display_timestamp_and_flag(spark):
+    df = spark.createDataFrame([(dt.datetime(2026, 4, 5, 12, 29), True)], "t timestamp_ntz, f boolean")
+    assert tuple(df.select(text.display_timestamp(F.col("t")), text.yes_no(F.col("f"))).first()) == (
+        "05 Apr 2026, 12:29", "Yes")

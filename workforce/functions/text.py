@@ -38,3 +38,13 @@ def signed_percent(pct: Column) -> Column:
 def display_feature_name(col: Column) -> Column:
     """salary_vs_dept_avg -> 'Salary Vs Dept Avg'."""
     return F.initcap(F.lower(F.regexp_replace(col, "_", " ")))
+
+
+def display_timestamp(ts: Column) -> Column:
+    """'05 Apr 2026, 12:29' style text of a timestamp."""
+    return F.date_format(ts, "dd MMM yyyy, HH:mm")
+
+
+def yes_no(flag: Column) -> Column:
+    """'Yes' / 'No' text of a boolean flag."""
+    return F.when(flag, F.lit("Yes")).otherwise(F.lit("No"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Header spellings of the same column, after normalisation, and their schema name.
 HEADER_ALIASES = {
@@ -22,3 +23,38 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV extract with every column read as text, headers normalised."""
     df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
     return df.toDF(*[normalise_header(c) for c in df.columns])
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_extract_or_empty(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """As :func:`read_extract`, but a missing optional input is an empty table of ``columns``."""
+    if _exists(spark, path):
+        return read_extract(spark, path)
+    return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
+
+
+def read_review_extract(spark: SparkSession, path: str) -> DataFrame:
+    """A review CSV (employee id, review date, label, optional score) as review rows.
+
+    Such files carry no review id; ids are assigned by a global sort on
+    employee, date, score and label, so same-day reviews order by score and
+    then label, as the id order does in the stored table.
+    """
+    from workforce.functions.dates import parse_date
+    from workforce.functions.text import strip_ws
+    from workforce.operators.ranking import global_rank
+
+    raw = read_extract(spark, path)
+    score = F.col("score").try_cast("decimal(4,2)") if "score" in raw.columns else F.lit(None).cast("decimal(4,2)")
+    typed = raw.select(strip_ws(F.col("employee_id")).alias("employee_id"),
+                       parse_date(F.col("review_date")).alias("review_date"),
+                       F.col("performance"), score.alias("score"))
+    order = [F.col(c).asc_nulls_last() for c in ("employee_id", "review_date", "score", "performance")]
+    ranked = global_rank(typed, order, rank_col="id")
+    return ranked.select("id", "employee_id", "review_date", "performance", "score",
+                         F.lit(None).cast("string").alias("reviewer"), F.lit(None).cast("string").alias("notes"),
+                         F.lit(None).cast("timestamp_ntz").alias("created_at"))
