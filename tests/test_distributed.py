@@ -258,3 +258,15 @@ def test_refresh_tasks_write_their_exports(spark, small_dir, tmp_path):
     assert stored.count() == jobs.Tables(spark, small_dir).salary_benchmarks.count() + salary["salary_benchmark"]
     with pytest.raises(ValueError):
         refresh.full_refresh(spark, small_dir, out, models_dir, task="nightly")
+
+
+def test_empty_and_tiny_inputs(spark):
+    emp = builders.employees(spark, [dict(employee_id="A")])
+    none = builders.reviews(spark, [])
+    assert performance.performance_summary(none, emp).count() == 0
+    assert performance.performance_trends(none, emp).count() == 0
+    # One leaver against three stayers: synthetic leavers are copies of it.
+    df = spark.createDataFrame([("L", 1, 2.0), ("S1", 0, 0.0), ("S2", 0, 1.0), ("S3", 0, 5.0)],
+                               "employee_id string, is_terminated int, a double")
+    out = attrition.smote(df, ["a"]).where("is_synthetic").collect()
+    assert len(out) == 2 and all(r.a == 2.0 and r.is_terminated == 1 for r in out)
