@@ -1,7 +1,10 @@
 """Runnable jobs: each takes a session and a folder of stored tables.
 
 Every job reads the tables it needs from ``data_dir`` (one Parquet table per
-name) and returns a lazy DataFrame; nothing is collected here.
+name) and returns a DataFrame.  Rows are never collected here; intermediate
+results that are reused (a derived lookup, the ordered review history) are
+materialised in the shared checkpoint folder while the plan is built, and
+model jobs load the saved model or train it first.
 """
 
 from __future__ import annotations
@@ -16,17 +19,15 @@ from workforce.functions.dates import DEFAULT_AS_OF
 from workforce.functions.numeric import round_even
 from workforce.operators import attrition as attr
 from workforce.operators import compensation as comp
-from workforce.operators import models
+from workforce.operators import loads, models, roster
 from workforce.operators import performance as perf
-from workforce.operators import loads
 from workforce.operators import risk as risk_ops
-from workforce.operators import roster
-from workforce.sources.tables import EMPLOYEE_COLUMNS, Tables, table_path
 from workforce.plans import dashboard, refresh
 from workforce.session import checkpoint_root, scratch_path, shared_root
 from workforce.sources.sinks import read_csv, write_csv
-from workforce.streaming import review_summary as review_stream
+from workforce.sources.tables import EMPLOYEE_COLUMNS, Tables, table_path
 from workforce.sources.wages import flatten_wages
+from workforce.streaming import review_summary as review_stream
 
 
 # -- compensation ------------------------------------------------------------
