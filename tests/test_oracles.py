@@ -30,6 +30,7 @@ CASES = {
     "top_departments": roster_sql.TOP_DEPARTMENTS_SQL,
     "risk_tier_counts": risk_sql.RISK_TIER_COUNTS_SQL,
     "top_factor_counts": risk_sql.TOP_FACTOR_COUNTS_SQL,
+    "risk_by_model_version": risk_sql.RISK_BY_MODEL_VERSION_SQL,
     "risk_ranking": risk_sql.RISK_RANKING_SQL,
     "top_risk": risk_sql.TOP_RISK_SQL,
     "risk_by_department": risk_sql.RISK_BY_DEPARTMENT_SQL,

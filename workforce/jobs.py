@@ -219,6 +219,11 @@ def risk_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_ops.risk_tier_counts(Tables(spark, data_dir).attrition_risk)
 
 
+def risk_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored scores per model version: count, mean score and tier counts."""
+    return risk_ops.risk_by_model_version(Tables(spark, data_dir).attrition_risk)
+
+
 def top_factor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored scores per first risk factor."""
     return risk_ops.top_factor_counts(Tables(spark, data_dir).attrition_risk)

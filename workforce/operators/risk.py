@@ -18,6 +18,17 @@ def risk_tier_counts(risk: DataFrame) -> DataFrame:
     return risk.agg(*[F.count_if(lab == t).alias(t.lower()) for t in TIERS], F.count(F.lit(1)).alias("scored"))
 
 
+def risk_by_model_version(risk: DataFrame) -> DataFrame:
+    """Stored scores per model version (null versions as their own row): count,
+    exact mean score to 4 decimals (halves to even), and rows per tier."""
+    lab = F.col("risk_label")
+    agg = risk.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("scored"), (F.sum("risk_score") / F.count("risk_score")).alias("_mean"),
+        *[F.count_if(lab == t).alias(t.lower()) for t in TIERS])
+    return agg.select("model_version", "scored", round_decimal_even(F.col("_mean"), 4).alias("avg_risk_score"),
+                      *[t.lower() for t in TIERS])
+
+
 def top_factor_counts(risk: DataFrame) -> DataFrame:
     return (risk.where(F.col("top_factor_1").isNotNull()).groupBy("top_factor_1")
             .agg(F.count(F.lit(1)).alias("employees")))

@@ -98,3 +98,19 @@ UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN n > 0 THEN (tp + tn) / n ELSE
 UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(n AS BIGINT) FROM f
 UNION ALL SELECT 'weighted avg', p0 * w0 + p1 * w1, r0 * w0 + r1 * w1, f0 * w0 + f1 * w1, CAST(n AS BIGINT) FROM f
 """
+
+RISK_BY_MODEL_VERSION_SQL = """
+WITH m AS (
+  SELECT model_version, CAST(count(*) AS BIGINT) AS scored,
+         CAST(sum(CAST(risk_score * 10000 AS BIGINT)) AS HUGEINT) AS s, count(risk_score) AS c,
+         CAST(count(*) FILTER (WHERE risk_label = 'High') AS BIGINT) AS high,
+         CAST(count(*) FILTER (WHERE risk_label = 'Medium') AS BIGINT) AS medium,
+         CAST(count(*) FILTER (WHERE risk_label = 'Low') AS BIGINT) AS low
+  FROM attrition_risk GROUP BY model_version
+)
+SELECT model_version, scored,
+       CASE WHEN c > 0 THEN CAST((s // c) + CASE WHEN 2 * (s % c) > c OR (2 * (s % c) = c AND (s // c) % 2 = 1)
+                                                THEN 1 ELSE 0 END AS DOUBLE) / 10000.0 END AS avg_risk_score,
+       high, medium, low
+FROM m
+"""
