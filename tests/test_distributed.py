@@ -270,3 +270,13 @@ def test_empty_and_tiny_inputs(spark):
                                "employee_id string, is_terminated int, a double")
     out = attrition.smote(df, ["a"]).where("is_synthetic").collect()
     assert len(out) == 2 and all(r.a == 2.0 and r.is_terminated == 1 for r in out)
+
+
+def test_comparison_joins_employees_without_shuffling_them(spark, small_dir):
+    plan = _plan(jobs.salary_comparison(spark, small_dir))
+    assert "BroadcastHashJoin" in plan
+    # The only remaining plan above the employee scan is the broadcast join: no
+    # Exchange between the final join and the employee table.
+    final_join = plan.split("BroadcastHashJoin", 1)[1]
+    stream_side = final_join.split("BroadcastExchange", 1)[0]
+    assert "employees.parquet" in stream_side and "Exchange" not in stream_side
