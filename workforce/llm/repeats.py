@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from workforce.llm.text_hash import Words, chunks, hash_words, windows
 
-# Packed hashes that one reducing call holds, on average.
+# Packed hashes that one reducing call holds, on average; there are 32 ranges at least, to keep a cluster busy.
 ENTRIES_PER_RANGE = 8_000_000
 LAST_ID = 2**63 - 1
 PACKED = "range long, ids binary, keys binary, counts binary, hashes binary, checks binary, starts binary"
@@ -46,24 +46,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_column: str =
         raise ValueError("a window has two words at least")
     block = window // 2
     rows = docs.select(
-        F.col(id_column).cast("long").alias("doc_id"),
         F.coalesce(F.col(id_column).cast("long"), F.lit(LAST_ID)).alias("doc_order"),
         F.xxhash64(text_column).alias("doc_key"), F.col(text_column).cast("string").alias("text"))
     letters = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(3, (letters // 6 // ENTRIES_PER_RANGE).bit_length())
-    # Both later passes over the texts read this one exchange.
+    bits = max(5, (letters // 6 // ENTRIES_PER_RANGE).bit_length())
+    # Both later passes read the same columns of this one exchange, so that Spark writes it once.
     placed = rows.repartition("doc_order", "doc_key")
 
     anchors = _by_document(
-        rows.select("doc_order", "doc_key", "text").mapInArrow(_probe(block, bits), PACKED)
+        rows.mapInArrow(_probe(block, bits), PACKED)
         .groupBy("range").applyInArrow(_shared_blocks, FOUND))
     repeated = _by_document(
         placed.join(anchors, ["doc_order", "doc_key"]).select("doc_order", "doc_key", "text", "found")
         .mapInArrow(_extend(block, window, bits), PACKED)
         .groupBy("range").applyInArrow(_later_windows, FOUND))
-    return (placed.join(repeated, ["doc_order", "doc_key"], "left").select("doc_id", "text", "found")
-            .mapInArrow(_keep(window), "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string")
-            .withColumnRenamed("doc_id", id_column))
+    return (placed.join(repeated, ["doc_order", "doc_key"], "left").select("doc_order", "text", "found")
+            .mapInArrow(_keep(window), "doc_order long, n_words long, n_removed long, kept_text string, kept_sha256 string")
+            .select(F.nullif("doc_order", F.lit(LAST_ID)).alias(id_column), "n_words", "n_removed", "kept_text", "kept_sha256"))
 
 
 def _by_document(found: DataFrame) -> DataFrame:
@@ -271,6 +270,6 @@ def _keep(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
                     rows.append((n, n - len(words), kept.decode(), hashlib.sha256(kept).hexdigest()))
                 n_words, n_removed, kept, digest = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept), pa.array(digest)],
-                    ["doc_id", "n_words", "n_removed", "kept_text", "kept_sha256"])
+                    [part["doc_order"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept), pa.array(digest)],
+                    ["doc_order", "n_words", "n_removed", "kept_text", "kept_sha256"])
     return run
