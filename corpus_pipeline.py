@@ -6,11 +6,15 @@ stage before it kept.  All but the last return the columns of `documents`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.llm.jaccard import near_duplicate_groups
 from workforce.llm.lines import remove_repeated_lines
+from workforce.llm.mixing import sample_to_targets
+from workforce.llm.pieces import encode_sampled
 from workforce.llm.quality import keep_good_documents
 from workforce.llm.stored import stored
 from workforce.sources.tables import read_table
@@ -36,10 +40,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return docs.join(groups.filter("component_id = doc_id").select("doc_id").distinct(), "doc_id").select(docs.columns)
 
 
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Sample half of the tokens, with small sources, languages and topics lifted."""
+    return sample_to_targets(docs).select(docs.columns)
+
+
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Sampled piece ids of every document that is left."""
+    return encode_sampled(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 STAGES = [
     ("quality rules", quality_rules),
     ("line dedup", line_dedup),
     ("near duplicates", near_duplicates),
+    ("mixing", mix_sources),
+    ("encoding", encode),
 ]
 
 
