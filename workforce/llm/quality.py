@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforce.llm.rows import ROW, addressed, let
+from workforce.llm.stored import stored
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -106,7 +107,8 @@ def _boilerplate(rows: DataFrame, host_column: str, max_share: float, min_docume
              .withColumn("h", F.xxhash64("line")))
     texts = hosted.groupBy("host").agg(F.count_distinct("doc_key").alias("texts"))
     # Copies of a document count once: a line is boilerplate where different texts have it.
-    common = (lines.groupBy("host", "h").agg(F.count_distinct("doc_key").alias("n")).filter(F.col("n") >= min_documents)
-              .join(texts, "host").filter(F.col("n") > max_share * F.col("texts")).select("host", "h"))
+    # Written first, so that its size is known and the lines only move where it is large.
+    common = stored(lines.groupBy("host", "h").agg(F.count_distinct("doc_key").alias("n")).filter(F.col("n") >= min_documents)
+              .join(texts, "host").filter(F.col("n") > max_share * F.col("texts")).select("host", "h"), "boilerplate")
     return (lines.join(common, ["host", "h"]).select(*ROW, "at", F.size(_words("line")).alias("n")).distinct()
             .groupBy(*ROW).agg(F.collect_list("at").alias("gone"), F.sum("n").alias("n_boilerplate_words")))
