@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workforce.llm.rows import ROW, addressed
+from workforce.llm.stored import stored
 
 
 def remove_repeated_lines(docs: DataFrame, size: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -24,12 +25,12 @@ def remove_repeated_lines(docs: DataFrame, size: int = 3, id_column: str = "doc_
     rows = addressed(docs, id_column, text_column)
     filled = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), F.trim(F.translate(line, "\t\r\f\v", "    ")).alias("line"))),
                       lambda x: x["line"] != "")
-    windows = (
+    windows = stored(
         rows.select(*ROW, filled.alias("filled")).filter(F.size("filled") >= size)
         .select(*ROW, "filled", F.explode(F.sequence(F.lit(1), F.size("filled") - size + 1)).alias("nth"))
         .select(*ROW, "nth", F.slice("filled", F.col("nth"), size).alias("run"))
         .select(*ROW, "nth", F.xxhash64("run.line").alias("h"), F.xxhash64(F.lit(1), "run.line").alias("g"),
-                F.col("run.at").alias("lines")))
+                F.col("run.at").alias("lines")), "line-windows")
     place = F.struct(*ROW, "nth")
     repeated = (windows.groupBy("h", "g").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                 .filter("first < last").drop("last"))

@@ -139,9 +139,9 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
 
 def _templates(pages: DataFrame) -> DataFrame:
     """Per host with enough pages: the tokens of its template, and the element that holds its articles."""
-    tokens = (pages.filter("host != ''").mapInArrow(_occurrences, "host string, token long, pages long, vector long, letters long, depth int")
-              .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.sum(F.col("vector").cast("decimal(38,0)")).alias("vector"),
-                                            F.sum("letters").alias("letters"), F.max("depth").alias("depth")))
+    tokens = stored(pages.filter("host != ''").mapInArrow(_occurrences, "host string, token long, pages long, vector long, letters long, depth int")
+                    .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.sum(F.col("vector").cast("decimal(38,0)")).alias("vector"),
+                                                  F.sum("letters").alias("letters"), F.max("depth").alias("depth")), "page-tokens")
     total = F.max(F.when(F.col("depth") == 0, F.struct("pages", "letters")))
     hosts = tokens.groupBy("host").agg(total.alias("all")).filter(F.col("all.pages") >= MIN_PAGES)
     usual = tokens.filter(F.col("pages") >= MIN_PAGES * MIN_SHARE).join(hosts, "host").filter(F.col("pages") >= MIN_SHARE * F.col("all.pages"))
