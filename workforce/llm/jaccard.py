@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from workforce.llm.components import connected_components
 from workforce.llm.stored import stored
 from workforce.llm.text_hash import chunks, hash_words, windows
+from workforce.operators.joins import join_lookup
 
 # Shingle frequencies are kept per slot of this many, whatever the size of the corpus.
 SLOT_BITS = 17
@@ -55,14 +56,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
 
     lists = nodes.select(F.explode("prefix").alias("token"), "doc").groupBy("token").agg(
         F.min("doc").alias("pivot"), F.max("doc").alias("last")).filter("pivot < last").drop("last")
-    postings = stored(nodes.select("doc", "n_shingles", "bins", F.posexplode("prefix").alias("place", "token"))
-                      .join(lists, "token"), "shared-shingles")
-    full = stored(rows.join(postings.select("doc").distinct(), "doc", "left_semi")
-                  .mapInArrow(_full_sets(words, slots), "doc long, members binary"), "compared-sets")
-
-    first = postings.filter("doc > pivot").select(F.col("pivot").alias("a"), F.col("doc").alias("b")).distinct()
-    links = stored(_linked(first, full, percent), "links")
-    rest = _linked(_unconnected(postings, connected_components(links), percent), full, percent)
+    postings = stored(join_lookup(nodes.select("doc", "n_shingles", F.posexplode("prefix").alias("place", "token")),
+                                  lists, "token", "inner"), "shared-shingles")
+    traits = nodes.select("doc", "n_shingles", "bins")
+
+    first = postings.filter("doc > pivot").groupBy("pivot", "doc").agg(F.min("place").alias("place"))
+    first = (first.join(traits, "doc").alias("y").join(traits.alias("x"), F.col("y.pivot") == F.col("x.doc"))
+             .filter(_may_link(percent, F.lit(0), F.col("y.place"))).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct())
+    links = stored(_linked(first, rows, words, percent), "links")
+    rest = _linked(_unconnected(postings, traits, connected_components(links), percent), rows, words, percent)
     components = connected_components(links.union(rest)).withColumnRenamed("node", "doc")
 
     grouped = nodes.select(*same, "doc").join(components, "doc", "left").select(
@@ -141,48 +143,58 @@ def _sets(words: int, percent: int, slots: np.ndarray) -> Callable[[Iterator[pa.
     return run
 
 
-def _full_sets(words: int, slots: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _members(texts: DataFrame, words: int, name: str) -> DataFrame:
+    """The full set of each row in place of its text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc"], pa.array([x.tobytes() for x in _shingles(part, words)], pa.binary())], ["doc", "members"])
-    return run
+                sets = pa.array([x.tobytes() for x in _shingles(part, words)], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in others), sets], [*others, name])
+
+    others = [c for c in texts.columns if c != "text"]
+    return texts.mapInArrow(run, ", ".join([*(f"{c} long" for c in others), f"{name} binary"]))
 
 
-def _may_link(percent: int) -> Column:
-    """Length, positional and suffix filters on two postings x and y of one shingle.
+def _may_link(percent: int, x_place: Column, y_place: Column) -> Column:
+    """Length, positional and suffix filters on two sets x and y that share a shingle at these places.
 
     The suffix filter splits both sets at the same fifteen hashes: what their
     parts differ in size, the sets differ in members.
     """
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
     shared = F.ceil((n + m) * percent / (100 + percent))  # least intersection of a link
-    left = F.least(n - F.col("x.place"), m - F.col("y.place"))
+    left = F.least(n - x_place, m - y_place)
     apart = F.aggregate(F.zip_with("x.bins", "y.bins", lambda p, q: F.abs(p - q)), F.lit(0), lambda s, d: s + d)
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (left >= shared) & (apart <= n + m - 2 * shared)
 
 
-def _unconnected(postings: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _unconnected(postings: DataFrame, traits: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a prefix shingle, may link, and aren't in one component yet.
 
-    Members of a list's largest component are never paired with each other.
+    Lists whose members are all connected to their smallest are done.  In the
+    others, members of the largest component are never paired with each other.
     """
-    marked = stored(postings.join(components.withColumnRenamed("node", "doc"), "doc", "left")
-                    .withColumn("component", F.coalesce("component", "doc")), "marked-shingles")
-    main = (marked.groupBy("token", "component").count().groupBy("token")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-            .filter("parts > 1").drop("parts"))
-    open_lists = marked.join(main, "token")
-    outside = open_lists.filter("component != main")
-    return (outside.alias("x").join(open_lists.alias("y"), F.col("x.token") == F.col("y.token"))
-            .filter((F.col("x.component") != F.col("y.component")) & _may_link(percent))
+    components = stored(components, "first-components")
+    of = lambda name: components.toDF(name, f"{name}_component")
+    marked = join_lookup(join_lookup(postings, of("doc"), "doc"), of("pivot"), "pivot").select(
+        "token", "doc", "n_shingles", "place", F.coalesce("doc_component", "doc").alias("component"),
+        F.coalesce("pivot_component", "pivot").alias("pivot_component"))
+    undone = marked.filter("component != pivot_component").select("token").distinct()
+    lists = stored(join_lookup(marked, undone, "token", "inner").join(traits, ["doc", "n_shingles"]), "open-lists")
+    main = (lists.groupBy("token", "component").count().groupBy("token")
+            .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
+    outside = lists.join(main, "token").filter("component != main")
+    return (outside.alias("x").join(lists.alias("y"), F.col("x.token") == F.col("y.token"))
+            .filter((F.col("x.component") != F.col("y.component")) & _may_link(percent, F.col("x.place"), F.col("y.place")))
             .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct())
 
 
-def _linked(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough.
+
+    Sets are made anew from the texts of just these documents; b's moves to a's.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             link = []
             for x, y in zip(batch["x"], batch["y"]):
@@ -191,6 +203,7 @@ def _linked(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
                 link.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(link, pa.bool_()))
 
-    both = (pairs.join(full.select(F.col("doc").alias("a"), F.col("members").alias("x")), "a")
-            .join(full.select(F.col("doc").alias("b"), F.col("members").alias("y")), "b"))
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long").distinct()
+    pairs = stored(pairs, "candidate-pairs")
+    firsts = _members(join_lookup(rows, pairs.select(F.col("a").alias("doc")).distinct(), "doc", "inner").withColumnRenamed("doc", "a"), words, "x")
+    seconds = _members(join_lookup(rows, pairs.select(F.col("b").alias("doc"), "a"), "doc", "inner").withColumnRenamed("doc", "b"), words, "y")
+    return seconds.join(firsts, "a").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long").distinct()
