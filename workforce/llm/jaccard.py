@@ -27,8 +27,9 @@ from workforce.operators.joins import join_lookup
 
 # Shingle frequencies are kept per slot of this many, whatever the size of the corpus.
 SLOT_BITS = 17
-BINS = 16
-SETS = "doc long, n_shingles long, set_a long, set_b long, prefix array<long>, bins array<int>"
+# Parts into which the suffix filter splits sets; many, as two sets' differences cancel out inside a part.
+BINS = 256
+SETS = "doc long, n_shingles long, set_a long, set_b long, prefix array<long>, bins array<tinyint>"
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -136,10 +137,10 @@ def _sets(words: int, percent: int, slots: np.ndarray) -> Callable[[Iterator[pa.
                     a.append(int(shingles.sum(dtype=np.uint64)) - (1 << 63))
                     b.append(int((shingles * (shingles >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64)) - (1 << 63))
                     prefix.append(named[: n - -(-percent * n // 100) + 1 if n else 0].view(np.int64))
-                    bins.append(np.bincount((shingles >> np.uint64(60)).astype(np.int64), minlength=BINS))
+                    bins.append(np.minimum(np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=BINS), 127).astype(np.int8))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc"], *(pa.array(x, pa.int64()) for x in (size, a, b)), pa.array(prefix, pa.list_(pa.int64())),
-                     pa.array(bins, pa.list_(pa.int32()))], ["doc", "n_shingles", "set_a", "set_b", "prefix", "bins"])
+                     pa.array(bins, pa.list_(pa.int8()))], ["doc", "n_shingles", "set_a", "set_b", "prefix", "bins"])
     return run
 
 
@@ -158,13 +159,13 @@ def _members(texts: DataFrame, words: int, name: str) -> DataFrame:
 def _may_link(percent: int, x_place: Column, y_place: Column) -> Column:
     """Length, positional and suffix filters on two sets x and y that share a shingle at these places.
 
-    The suffix filter splits both sets at the same fifteen hashes: what their
+    The suffix filter splits both sets at the same hashes: by as much as their
     parts differ in size, the sets differ in members.
     """
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
     shared = F.ceil((n + m) * percent / (100 + percent))  # least intersection of a link
     left = F.least(n - x_place, m - y_place)
-    apart = F.aggregate(F.zip_with("x.bins", "y.bins", lambda p, q: F.abs(p - q)), F.lit(0), lambda s, d: s + d)
+    apart = F.aggregate(F.zip_with("x.bins", "y.bins", lambda p, q: F.abs(p.cast("int") - q)), F.lit(0), lambda s, d: s + d)
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (left >= shared) & (apart <= n + m - 2 * shared)
 
 

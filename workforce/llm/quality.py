@@ -43,7 +43,8 @@ def quality_verdicts(docs: DataFrame, max_line_share: float = 0.25, min_line_doc
     return (
         measured.join(common, ROW, "left").drop(*ROW)
         .withColumn("n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0).cast("long")))
-        .withColumn("base_failed", ~_passes_base()).withColumn("kept", _passes_base() & _enough_left()))
+        .withColumn("base_failed", ~_passes_base(F.col("n_words"), F.col("n_repeat_words")))
+        .withColumn("kept", ~F.col("base_failed") & _enough_left()))
 
 
 def keep_good_documents(docs: DataFrame, max_line_share: float = 0.25, min_line_documents: int = 20, id_column: str = "doc_id",
@@ -56,15 +57,15 @@ def keep_good_documents(docs: DataFrame, max_line_share: float = 0.25, min_line_
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(rest, lambda i: F.element_at(lines, i + 1)), "\n"))
     return (
-        rows.select("*", _words("text").alias("words"))
-        .select(*ROW, "text", "doc", F.size("words").alias("n_words"), _repeated_words(F.col("words")).alias("n_repeat_words"))
-        .filter(_passes_base()).join(common, ROW, "left")
+        # One expression, so that moving the filter towards the scan does not split the texts again and again.
+        rows.filter(let(_words("text"), lambda words: _passes_base(F.size(words), _repeated_words(words))))
+        .withColumn("n_words", F.size(_words("text"))).join(common, ROW, "left")
         .withColumn("n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0))).filter(_enough_left())
         .select(F.col("doc").withField(f"`{text_column}`", text).alias("doc")).select("doc.*"))
 
 
-def _passes_base() -> Column:
-    return (F.col("n_words") >= MIN_WORDS) & (100 * F.col("n_repeat_words") <= MAX_REPEATED_PERCENT * F.col("n_words"))
+def _passes_base(n_words: Column, n_repeat_words: Column) -> Column:
+    return (n_words >= MIN_WORDS) & (100 * n_repeat_words <= MAX_REPEATED_PERCENT * n_words)
 
 
 def _enough_left() -> Column:
