@@ -41,7 +41,7 @@ def title_quartiles(employees: DataFrame) -> DataFrame:
     so a title holding a third of all staff is spread like any other.
     """
     q = exact_quantiles(employees.where(F.col("job_title").isNotNull()), "job_title", "salary",
-                        list(QUARTILES), ["_q1", "_q2", "_q3"])
+                        list(QUARTILES), ["_q1", "_q2", "_q3"], decimals=4)  # quarters of a cent
     return q.where(F.col("n") >= MIN_QUARTILE_SALARIES).select(
         "job_title", F.col("n").alias("salary_count"),
         *[round_even(F.col(c)).alias(n) for c, n in zip(("_q1", "_q2", "_q3"), ("p25", "p50", "p75"))])
@@ -73,7 +73,7 @@ def build_benchmarks(employees: DataFrame, wage_series: DataFrame, pay_bands: Da
     """
     titled = employees.where(F.col("job_title").isNotNull())
     titles = titled.groupBy("job_title").agg(F.count("salary").alias("n"))
-    quarts = exact_quantiles(titled, "job_title", "salary", list(QUARTILES), ["_q1", "_q2", "_q3"]).drop("n")
+    quarts = exact_quantiles(titled, "job_title", "salary", list(QUARTILES), ["_q1", "_q2", "_q3"], decimals=4).drop("n")
     out = titles.join(quarts, "job_title", "left")
     if use_market and wage_responses is not None:
         wages = latest_wage_per_series(flatten_wages(wage_responses))

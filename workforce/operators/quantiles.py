@@ -33,9 +33,13 @@ IN_MEMORY_DISTINCT_LIMIT = 200_000
 
 def exact_quantiles(df: DataFrame, group: str | None, value: str, quantiles: list[float],
                     names: list[str], buckets: int = DEFAULT_BUCKETS,
-                    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT) -> DataFrame:
+                    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT, decimals: int | None = None) -> DataFrame:
     """One row per group (or one row overall when ``group`` is None) with the count of
-    non-null values as ``n`` and one column per quantile; groups without values are absent."""
+    non-null values as ``n`` and one column per quantile; groups without values are absent.
+
+    ``decimals`` are the most that an exact result can have, as for money.  Rounding to
+    them removes what binary arithmetic adds, so that exact halves are seen as such."""
+    exact = (lambda c: F.round(c, decimals)) if decimals is not None else (lambda c: c)
     spark = df.sparkSession
     checkpoint_root(spark)
     g = "_grp"
@@ -46,7 +50,7 @@ def exact_quantiles(df: DataFrame, group: str | None, value: str, quantiles: lis
     if widest is not None and widest * 1.2 <= in_memory_limit:
         out = keyed.groupBy(g).agg(F.count(F.lit(1)).alias("n"),
                                    F.percentile("_v", F.array(*[F.lit(float(q)) for q in quantiles])).alias("_p"))
-        out = out.select(g, "n", *[F.col("_p")[i].alias(name) for i, name in enumerate(names)])
+        out = out.select(g, "n", *[exact(F.col("_p")[i]).alias(name) for i, name in enumerate(names)])
         return out.withColumnRenamed(g, group) if group else out.drop(g)
     counts = keyed.groupBy(g, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
 
@@ -83,7 +87,7 @@ def exact_quantiles(df: DataFrame, group: str | None, value: str, quantiles: lis
     per_q = picked.groupBy(g, "_n", "_qi", "_pos").agg(
         F.min_by("_v", "_k").alias("_lo"), F.max_by("_v", "_k").alias("_hi"))
     frac = F.col("_pos") - F.floor(F.col("_pos"))
-    per_q = per_q.withColumn("_val", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac)
+    per_q = per_q.withColumn("_val", exact(F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac))
     wide = per_q.groupBy(g, "_n").agg(*[F.max(F.when(F.col("_qi") == i, F.col("_val"))).alias(name)
                                         for i, name in enumerate(names)])
     out = wide.withColumnRenamed("_n", "n")
