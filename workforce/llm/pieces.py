@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from workforce.llm.text_hash import chunks, inverse, mix, powers
 
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 3 << 19
 # Longer runs without a space are cut, which bounds the depth of a lattice.
 MAX_WORD = 200
 BASE = 0x5DEECE66D
