@@ -63,7 +63,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
 
     first = postings.filter("doc > pivot").groupBy("pivot", "doc").agg(F.min("place").alias("place"))
     first = (first.join(traits, "doc").alias("y").join(traits.alias("x"), F.col("y.pivot") == F.col("x.doc"))
-             .filter(_may_link(percent, F.lit(0), F.col("y.place"))).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct())
+             .filter(_may_link(percent, F.lit(0), F.col("y.place")) & _spread_alike(percent)).select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).distinct())
     links = stored(_linked(first, rows, words, percent), "links")
     rest = _linked(_unconnected(postings, traits, connected_components(links), percent), rows, words, percent)
     components = connected_components(links.union(rest)).withColumnRenamed("node", "doc")
@@ -157,16 +157,21 @@ def _members(texts: DataFrame, words: int, name: str) -> DataFrame:
 
 
 def _may_link(percent: int, x_place: Column, y_place: Column) -> Column:
-    """Length, positional and suffix filters on two sets x and y that share a shingle at these places.
-
-    The suffix filter splits both sets at the same hashes: by as much as their
-    parts differ in size, the sets differ in members.
-    """
+    """Length and positional filters on two sets x and y that share a shingle at these places."""
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
-    shared = F.ceil((n + m) * percent / (100 + percent))  # least intersection of a link
     left = F.least(n - x_place, m - y_place)
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (left >= _least_shared(percent))
+
+
+def _spread_alike(percent: int) -> Column:
+    """Suffix filter: sets split at the same hashes differ in at least as many members as their parts do in size."""
     apart = F.aggregate(F.zip_with("x.bins", "y.bins", lambda p, q: F.abs(p.cast("int") - q)), F.lit(0), lambda s, d: s + d)
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (left >= shared) & (apart <= n + m - 2 * shared)
+    return apart <= F.col("x.n_shingles") + F.col("y.n_shingles") - 2 * _least_shared(percent)
+
+
+def _least_shared(percent: int) -> Column:
+    """The smallest intersection with which x and y link."""
+    return F.ceil((F.col("x.n_shingles") + F.col("y.n_shingles")) * percent / (100 + percent))
 
 
 def _unconnected(postings: DataFrame, traits: DataFrame, components: DataFrame, percent: int) -> DataFrame:
@@ -174,6 +179,7 @@ def _unconnected(postings: DataFrame, traits: DataFrame, components: DataFrame,
 
     Lists whose members are all connected to their smallest are done.  In the
     others, members of the largest component are never paired with each other.
+    Sets share many shingles, so their parts are only fetched once a pair is known.
     """
     components = stored(components, "first-components")
     of = lambda name: components.toDF(name, f"{name}_component")
@@ -181,13 +187,15 @@ def _unconnected(postings: DataFrame, traits: DataFrame, components: DataFrame,
         "token", "doc", "n_shingles", "place", F.coalesce("doc_component", "doc").alias("component"),
         F.coalesce("pivot_component", "pivot").alias("pivot_component"))
     undone = marked.filter("component != pivot_component").select("token").distinct()
-    lists = stored(join_lookup(marked, undone, "token", "inner").join(traits, ["doc", "n_shingles"]), "open-lists")
+    lists = stored(join_lookup(marked, undone, "token", "inner"), "open-lists")
     main = (lists.groupBy("token", "component").count().groupBy("token")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
     outside = lists.join(main, "token").filter("component != main")
-    return (outside.alias("x").join(lists.alias("y"), F.col("x.token") == F.col("y.token"))
-            .filter((F.col("x.component") != F.col("y.component")) & _may_link(percent, F.col("x.place"), F.col("y.place")))
-            .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct())
+    pairs = (outside.alias("x").join(lists.alias("y"), F.col("x.token") == F.col("y.token"))
+             .filter((F.col("x.component") != F.col("y.component")) & _may_link(percent, F.col("x.place"), F.col("y.place")))
+             .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct())
+    return (pairs.join(traits.alias("x"), F.col("a") == F.col("x.doc")).join(traits.alias("y"), F.col("b") == F.col("y.doc"))
+            .filter(_spread_alike(percent)).select("a", "b"))
 
 
 def _linked(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
