@@ -19,12 +19,12 @@ from workforce.functions.dates import DEFAULT_AS_OF
 from workforce.functions.numeric import round_even
 from workforce.operators import attrition as attr
 from workforce.operators import compensation as comp
-from workforce.operators import loads, models, roster
+from workforce.operators import followup, loads, models, roster
 from workforce.operators import performance as perf
 from workforce.operators import risk as risk_ops
 from workforce.plans import dashboard, refresh
 from workforce.session import checkpoint_root, scratch_path, shared_root
-from workforce.sources.sinks import read_csv, write_csv
+from workforce.sources.sinks import read_csv, replace_table, write_csv
 from workforce.sources.tables import EMPLOYEE_COLUMNS, Tables, table_path
 from workforce.sources.wages import flatten_wages
 from workforce.streaming import review_summary as review_stream
@@ -145,6 +145,29 @@ def top_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.top_departments(Tables(spark, data_dir).employees)
 
 
+def headcount_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hires, leavers and headcount per department and month."""
+    return followup.headcount_history(Tables(spark, data_dir).employees)
+
+
+def pay_equity_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median salary per job title and gender beside the men's."""
+    return followup.pay_equity_by_gender(Tables(spark, data_dir).employees)
+
+
+def overdue_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active employees whose next review is overdue."""
+    t = Tables(spark, data_dir)
+    return followup.overdue_reviews(t.employees, t.performance_ratings, t.review_cycles)
+
+
+def retention_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strong performers who may leave and are paid below market."""
+    t = Tables(spark, data_dir)
+    summary = perf.summarise_ordered(perf.order_reviews(perf.resolve_scores(t.performance_ratings)))
+    return followup.retention_priorities(t.employees, t.attrition_risk, summary, _comparison(t))
+
+
 # -- performance -------------------------------------------------------------
 
 def _trends(t: Tables) -> DataFrame:
@@ -265,21 +288,29 @@ def _raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "employee_feed"))
 
 
-def migrate_employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw HR extract as typed employee rows."""
-    return loads.typed_feed(_raw_feed(spark, data_dir))
+def _written(df: DataFrame, target: str | None, name: str) -> DataFrame:
+    """The result as a stored table: at ``target``, which it may have read, or in the shared folder."""
+    return replace_table(df, target or scratch_path(df.sparkSession, name))
+
 
+def migrate_employees(spark: SparkSession, data_dir: str, target: str | None = None, mode: str = "replace") -> DataFrame:
+    """Write the raw HR extract as typed employee rows; mode "append" keeps the rows that ``target`` has."""
+    if mode not in ("replace", "append"):
+        raise ValueError(f"unknown mode {mode!r}")
+    return loads.load_extract(_raw_feed(spark, data_dir), target or scratch_path(spark, "employees"),
+                              mode="append" if mode == "append" else "overwrite")
 
-def append_load(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def append_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stored employees followed by every typed extract row."""
     t = Tables(spark, data_dir)
-    return loads.append_rows(t.employees, loads.typed_feed(_raw_feed(spark, data_dir)))
+    return _written(loads.append_rows(t.employees, loads.typed_feed(_raw_feed(spark, data_dir))), target, "employees")
 
 
-def insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+def insert_ignore(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stored employees plus one row per extract id not yet stored."""
     t = Tables(spark, data_dir)
-    return loads.insert_new_ids(t.employees.select(*EMPLOYEE_COLUMNS), _raw_feed(spark, data_dir))
+    return _written(loads.insert_new_ids(t.employees.select(*EMPLOYEE_COLUMNS), _raw_feed(spark, data_dir)), target, "employees")
 
 
 def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,16 +319,29 @@ def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.extract_changes(t.employees, _raw_feed(spark, data_dir))
 
 
-def purge_orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_orphan_reviews(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Reviews whose employee still exists."""
     t = Tables(spark, data_dir)
-    return loads.purge_orphans(t.performance_ratings, t.employees)
+    return _written(loads.purge_orphans(t.performance_ratings, t.employees), target, "performance_ratings")
 
 
-def purge_orphan_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def purge_orphan_risk(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stored risk scores whose employee still exists."""
     t = Tables(spark, data_dir)
-    return loads.purge_orphans(t.attrition_risk, t.employees)
+    return _written(loads.purge_orphans(t.attrition_risk, t.employees), target, "attrition_risk")
+
+
+def sync_employees(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the employee table with changed values and new hires from the HR extracts."""
+    return _written(loads.sync_employees(Tables(spark, data_dir).employees, _raw_feed(spark, data_dir)), target, "employees")
+
+
+def reconcile_reviews(spark: SparkSession, data_dir: str, target: str | None = None, aside: str | None = None) -> DataFrame:
+    """Write one review per employee and day, and the reviews of unknown employees to a table of their own."""
+    t = Tables(spark, data_dir)
+    clean, unknown = loads.reconcile_reviews(t.performance_ratings, t.employees)
+    _written(unknown, aside, "unknown-reviews")
+    return _written(clean, target, "reviews")
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,6 +124,40 @@ def insert_new_ids(employees: DataFrame, feed: DataFrame) -> DataFrame:
     return append_rows(employees, new_rows)
 
 
+def sync_employees(employees: DataFrame, feed: DataFrame) -> DataFrame:
+    """Stored employees with the values of their latest extract row, and everyone who is new.
+
+    Missing, unreadable and empty extract values leave the stored value as it
+    is.  Where an id's latest rows tie, the one whose converted columns are
+    smallest in schema order counts, nulls last.
+    """
+    rest = EMPLOYEE_COLUMNS[1:]
+    order = F.struct(*[x for c in rest for x in (F.col(c).isNull(), F.col(c))])
+    latest = (typed_feed(feed, keep=("extracted_at",)).groupBy("employee_id", "extracted_at").agg(F.min_by(F.struct(*rest), order).alias("new"))
+              .groupBy("employee_id").agg(F.max_by("new", "extracted_at").alias("new")))
+    stored = employees.select("employee_id", F.struct(*rest).alias("old"))
+
+    def value(c: str):
+        given = F.when(F.col(f"new.{c}").cast("string") != "", F.col(f"new.{c}"))
+        return F.when(F.col("old").isNull(), F.col(f"new.{c}")).otherwise(F.coalesce(given, F.col(f"old.{c}"))).alias(c)
+
+    return stored.join(latest, "employee_id", "full").select("employee_id", *map(value, rest))
+
+
+def reconcile_reviews(reviews: DataFrame, employees: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The last submitted review of each known employee and day, and the reviews of unknown employees.
+
+    Reviews are combined before they meet the employees, so an id that many
+    reviews share does not gather in one task.
+    """
+    known = employees.select("employee_id").distinct()
+    trimmed = reviews.withColumn("employee_id", strip_ws(F.col("employee_id")))
+    own = ("id", "performance", "score", "reviewer", "notes")
+    clean = (trimmed.groupBy("employee_id", "review_date").agg(F.max_by(F.struct(*own), "id").alias("last"), F.count("*").alias("submissions"))
+             .join(known, "employee_id", "left_semi").select("employee_id", "review_date", "last.*", "submissions"))
+    return clean, trimmed.join(known, "employee_id", "left_anti")
+
+
 def purge_orphans(rows: DataFrame, employees: DataFrame) -> DataFrame:
     """Rows whose employee id exists in the employee table (exact match)."""
     return rows.join(employees.select("employee_id"), "employee_id", "left_semi").select(*rows.columns)
@@ -148,8 +182,9 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     known = tables["employees"].select("employee_id")
     for table in REFERENCING_TABLES:
         parts.append(
-            tables[table].join(known, "employee_id", "left_anti").groupBy("employee_id")
-            .agg(F.count(F.lit(1)).alias("rows"))
+            # Counted first: the placeholder id of many reviews moves as one row per task.
+            tables[table].groupBy("employee_id").agg(F.count(F.lit(1)).alias("rows"))
+            .join(known, "employee_id", "left_anti")
             .select(F.lit(table).alias("table_name"), F.lit("employee_id").alias("column_name"),
                     F.lit("orphan").alias("violation"), F.col("employee_id").alias("key_value"), "rows"))
     return reduce(DataFrame.unionByName, parts)
