@@ -576,17 +576,18 @@ def dashboard_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.dashboard_marts(parts)
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the pay comparison as a CSV export and read it back with its schema."""
+def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the pay comparison as CSV files, replacing those in ``out_dir``, and read it back with its schema."""
     df = _comparison(Tables(spark, data_dir))
-    path = scratch_path(spark, "salary_comparison-export")
+    path = out_dir or scratch_path(spark, "salary_comparison-export")
     write_csv(df, path)
     return read_csv(spark, path, df.schema)
 
 
-def full_refresh(spark: SparkSession, data_dir: str, task: str = "all", force_retrain: bool = False) -> DataFrame:
-    """Run the whole refresh into a fresh folder of the shared checkpoint area."""
-    return refresh.full_refresh(spark, data_dir, out_dir=scratch_path(spark, "refresh"),
+def full_refresh(spark: SparkSession, data_dir: str, task: str = "all", force_retrain: bool = False,
+                 out_dir: str | None = None) -> DataFrame:
+    """Run the whole refresh into ``out_dir``, replacing its exports, or else into a fresh shared folder."""
+    return refresh.full_refresh(spark, data_dir, out_dir=out_dir or scratch_path(spark, "refresh"),
                                 model_dir=model_path(spark, data_dir), task=task, force_retrain=force_retrain)
 
 

@@ -36,17 +36,20 @@ def indicator_columns(wide: DataFrame) -> DataFrame:
 
 def _long(df: DataFrame, tab: str, mart: str, label_col: str | None, value_cols: list[str],
           rank_col: str | None = None) -> DataFrame:
-    """Reshape a small mart to (tab, mart, rank, label, metric, value)."""
-    pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in value_cols)
+    """Reshape a small mart to (tab, mart, rank, label, metric, value, text): numbers as value, all else as text."""
+    texts = [f.name for f in df.schema if f.dataType.typeName() in ("string", "boolean") and f.name != label_col]
+    pairs = ", ".join([f"'{c}', CAST(`{c}` AS DOUBLE), CAST(NULL AS STRING)" for c in value_cols]
+                      + [f"'{c}', CAST(NULL AS DOUBLE), CAST(`{c}` AS STRING)" for c in texts])
     label = F.col(label_col).cast("string") if label_col else F.lit(None).cast("string")
     rank = F.col(rank_col).cast("int") if rank_col else F.lit(None).cast("int")
-    base = df.select(rank.alias("rank"), label.alias("label"), *value_cols)
-    return base.selectExpr("rank", "label", f"stack({len(value_cols)}, {pairs}) AS (metric, value)").select(
-        F.lit(tab).alias("tab"), F.lit(mart).alias("mart"), "rank", "label", "metric", "value")
+    base = df.select(rank.alias("_rank"), label.alias("_label"), *value_cols, *texts)
+    return base.selectExpr("_rank", "_label", f"stack({len(value_cols) + len(texts)}, {pairs}) AS (metric, value, text)").select(
+        F.lit(tab).alias("tab"), F.lit(mart).alias("mart"), F.col("_rank").alias("rank"), F.col("_label").alias("label"),
+        "metric", "value", "text")
 
 
 def dashboard_marts(parts: dict[str, DataFrame]) -> DataFrame:
-    """All dashboard tables in one long table: (tab, mart, rank, label, metric, value)."""
+    """All dashboard tables in one long table: (tab, mart, rank, label, metric, value, text)."""
     longs = [
         _long(parts["headcount_kpis"], "overview", "headcount_kpis", None, ["total", "active", "terminated", "active_pct"]),
         _long(parts["gender_counts"], "overview", "gender_counts", "gender", ["employees"], "rank"),
