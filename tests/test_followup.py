@@ -73,3 +73,13 @@ def test_priorities_are_below_market(spark, small_dir):
     rows = jobs.retention_priorities(spark, small_dir).collect()
     assert [r["rank"] for r in sorted(rows, key=lambda r: (-r.risk_score, r.employee_id))] == list(range(1, len(rows) + 1))
     assert all(r.raise_to_market > 0 and r.latest_score >= 4 for r in rows)
+
+
+def test_unreadable_text_is_no_change(spark):
+    emp = employees(spark, [dict(employee_id=i, termdate=D(2024, 1, 1)) for i in "abc"])
+    same = ("Ops", "Analyst", "Texas", "Ann", "Lee", "2015-01-01", "f.csv", dt.datetime(2026, 1, 1))
+    feed = spark.createDataFrame([("a", "$50000", "soon", *same), ("b", "", "2024-01-01", *same), ("c", "1", "", *same)],
+                                 "employee_id string, salary string, termdate string, department string, job_title string, state string, "
+                                 "first_name string, last_name string, hiredate string, source_file string, extracted_at timestamp_ntz")
+    found = {r.employee_id: r.changed_columns for r in loads.extract_changes(emp, feed).collect()}
+    assert found == {"b": "salary", "c": "salary,termdate"}

@@ -86,14 +86,21 @@ def extract_changes(employees: DataFrame, feed: DataFrame) -> DataFrame:
 
     One row per such extract row (repeated landings included), with the
     stored and the extracted value of each tracked column and the names of
-    the columns that differ (null-safe comparison).  Both sides are keyed by
-    employee id, so this is one shuffle join.
+    the columns that differ (null-safe comparison).  Text that cannot be read
+    as an amount or a date is no change; an empty value is one.  Both sides
+    are keyed by employee id, so this is one shuffle join.
     """
-    typed = typed_feed(feed, keep=("source_file", "extracted_at"))
+    parsed = ("salary", "termdate")
+    texts = {f"_{c}_text": strip_ws(F.col(c).cast("string")) for c in parsed}
+    typed = typed_feed(feed.withColumns(texts), keep=("source_file", "extracted_at", *texts))
+
+    def differs(c: str):
+        other = ~F.col(c).eqNullSafe(F.col(f"stored_{c}"))
+        return other & (F.col(c).isNotNull() | (F.coalesce(f"_{c}_text", F.lit("")) == "")) if c in parsed else other
+
     stored = employees.select("employee_id", *[F.col(c).alias(f"stored_{c}") for c in TRACKED_CHANGES])
     joined = typed.join(stored, "employee_id", "inner")
-    changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"stored_{c}")), F.lit(c))
-                                 for c in TRACKED_CHANGES]), lambda x: x.isNotNull())
+    changed = F.filter(F.array(*[F.when(differs(c), F.lit(c)) for c in TRACKED_CHANGES]), lambda x: x.isNotNull())
     out = joined.select("employee_id", "source_file", "extracted_at",
                         *[col for c in TRACKED_CHANGES for col in (F.col(f"stored_{c}"), F.col(c).alias(f"new_{c}"))],
                         F.array_join(changed, ",").alias("changed_columns"))

@@ -13,7 +13,8 @@ _TYPED_FEED = f"""
 SELECT {_TRIM} AS employee_id, first_name, last_name, gender,
        {_date('birthdate')} AS birthdate, {_date('hiredate')} AS hiredate, {_date('termdate')} AS termdate,
        department, job_title, state, city, education_level,
-       TRY_CAST(replace(salary, ',', '') AS DECIMAL(12,2)) AS salary, extracted_at, source_file
+       TRY_CAST(replace(salary, ',', '') AS DECIMAL(12,2)) AS salary, extracted_at, source_file,
+       salary AS salary_text, termdate AS termdate_text
 FROM employee_feed
 WHERE {_TRIM} IS NOT NULL AND {_TRIM} <> ''
 """
@@ -84,12 +85,15 @@ INTEGRITY_AUDIT_SQL = "\nUNION ALL\n".join([
 
 _TRACKED = ("salary", "termdate", "department", "job_title", "state")
 
+# Text that gives no value is no change.
+_READABLE = {c: f" AND (f.{c} IS NOT NULL OR trim(coalesce(f.{c}_text, ''), ' \t\n\r') = '')" for c in ("salary", "termdate")}
+
 EXTRACT_CHANGES_SQL = f"""
 WITH f AS ({_TYPED_FEED}),
 j AS (
   SELECT f.employee_id, f.source_file, f.extracted_at,
          {", ".join(f"e.{c} AS stored_{c}, f.{c} AS new_{c}" for c in _TRACKED)},
-         concat_ws(',', {", ".join(f"CASE WHEN f.{c} IS DISTINCT FROM e.{c} THEN '{c}' END" for c in _TRACKED)})
+         concat_ws(',', {", ".join(f"CASE WHEN f.{c} IS DISTINCT FROM e.{c}{_READABLE.get(c, '')} THEN '{c}' END" for c in _TRACKED)})
            AS changed_columns
   FROM f JOIN employees e ON e.employee_id = f.employee_id
 )
