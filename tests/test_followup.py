@@ -32,6 +32,18 @@ def test_pay_equity_needs_men_and_others(spark):
     assert found == {("cook", "Male", 4, 250.0, 0.0), ("cook", "Female", 3, 200.0, -20.0)}
 
 
+def test_retention_curve(spark):
+    def person(i, days, left, **more):
+        hired = D(2026, 4, 4) - dt.timedelta(days)
+        return dict(employee_id=str(i), hiredate=hired, termdate=D(2026, 4, 4) if left else None, **more)
+
+    emp = employees(spark, [person(1, 100, True), person(2, 100, False), person(3, 366, True), person(4, 800, False), person(5, 800, True),
+                            person(6, 900, True, department=None), person(7, -3, False), person(8, 400, False, department="New")])
+    found = {(r.department, r.years): (r.at_risk, round(r.retained, 9)) for r in followup.retention_curve(emp).collect()}
+    # Five start; one leaves after 100 days, one of the three left after 366, and one of two after 800.
+    assert found == {("Ops", 1): (3, 0.8), ("Ops", 2): (2, round(0.8 * 2 / 3, 9)), ("New", 1): (1, 1.0)}
+
+
 def test_headcount_history(spark):
     emp = employees(spark, [dict(employee_id="1", hiredate=D(2025, 12, 31), termdate=D(2026, 2, 1)), dict(employee_id="2", hiredate=D(2026, 1, 5), department=None),
                             dict(employee_id="3", hiredate=D(2026, 4, 1)), dict(employee_id="4", hiredate=D(2020, 1, 1), termdate=D(2019, 1, 1))])

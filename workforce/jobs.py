@@ -150,6 +150,11 @@ def headcount_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return followup.headcount_history(Tables(spark, data_dir).employees)
 
 
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of hires still employed after each year of service, per department."""
+    return followup.retention_curve(Tables(spark, data_dir).employees)
+
+
 def pay_equity_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median salary per job title and gender beside the men's."""
     return followup.pay_equity_by_gender(Tables(spark, data_dir).employees)
@@ -480,6 +485,14 @@ def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "chosen string, forest_auc double, boosted_auc double")
 
 
+def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test AUC of the saved model itself, beside the one by which it was chosen."""
+    bundle = saved_model(spark, data_dir)
+    t = bundle.training
+    return spark.createDataFrame([(bundle.name, t["test_rows"], t["test_leavers"], bundle.test_auc, t["saved_auc"])],
+                                 "model string, test_rows bigint, leavers bigint, selection_auc double, saved_auc double")
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each feature in the chosen model."""
     return models.importances_table(saved_model(spark, data_dir), spark)

@@ -84,3 +84,26 @@ def headcount_history(employees: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF
     so_far = Window.partitionBy("department").orderBy("month")
     return monthly.withColumn("headcount", F.sum(F.col("hires") - F.col("leavers")).over(so_far)).select(
         "month", "department", "hires", "leavers", "headcount")
+
+
+def retention_curve(employees: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of hires still employed after each full year of service, per department (Kaplan-Meier estimate).
+
+    Current staff count until ``as_of`` and then drop out of the estimate.
+    Employees are added up per day of service first, so later steps only pass
+    over one row per department and day.  Rows without a department or with a
+    negative service are left out.
+    """
+    left = F.coalesce(F.col("termdate") <= as_of_lit(as_of), F.lit(False))
+    served = F.datediff(F.when(left, F.col("termdate")).otherwise(as_of_lit(as_of)), "hiredate")
+    days = (employees.select("department", served.alias("days"), left.alias("left")).where("department is not null and days >= 0")
+            .groupBy("department", "days").agg(F.count("*").alias("n"), F.count_if("left").alias("leavers")))
+    longest_first = Window.partitionBy("department").orderBy(F.desc("days"))
+    curve = days.withColumn("staying", F.sum("n").over(longest_first)).withColumn("longest", F.max("days").over(longest_first))
+    so_far = F.product(1 - F.col("leavers") / F.col("staying")).over(Window.partitionBy("department").orderBy("days"))
+    limit = F.col("years") * 365.25
+    return (curve.withColumn("so_far", so_far).where("longest >= 365.25")
+            .withColumn("years", F.explode(F.sequence(F.lit(1), F.floor(F.col("longest") / 365.25).cast("int"))))
+            .groupBy("department", "years")
+            .agg(F.sum(F.when(F.col("days") >= limit, F.col("n"))).alias("at_risk"),
+                 F.coalesce(F.min(F.when(F.col("days") <= limit, F.col("so_far"))), F.lit(1.0)).alias("retained")))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -30,6 +32,8 @@ FOREST = "random_forest"
 BOOSTED = "boosted_trees"
 CANDIDATES = (FOREST, BOOSTED)
 TOP_FACTORS = 3
+# Rows per task while fitting: every tree level is a job, so small tables are fitted in few tasks.
+FIT_ROWS = 20_000
 
 
 @dataclass
@@ -125,11 +129,15 @@ def _vectorise(rows: DataFrame, prep: Preprocessing) -> DataFrame:
     return VectorAssembler(inputCols=list(prep.features), outputCol="features").transform(rows)
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    return rows.coalesce(-(-max(rows.count(), 1) // FIT_ROWS))
+
+
 def fit_candidate(name: str, train_rows: DataFrame, prep: Preprocessing,
                   forest: ForestParams | None = None, boosted: BoostedParams | None = None):
     """Fit one candidate on already-preprocessed rows (columns named as the features)."""
     forest, boosted = forest or ForestParams(), boosted or BoostedParams()
-    rows = _vectorise(train_rows, prep)
+    rows = _vectorise(_in_few_tasks(train_rows), prep)
     if name == FOREST:
         rows = _with_balanced_weights(rows)
     return _classifier(name, forest, boosted, weighted=name == FOREST).fit(rows)
@@ -167,17 +175,21 @@ def train(features: DataFrame, with_tenure: bool = True, forest: ForestParams |
     """
     split = split_and_fit(features, with_tenure, seed)
     oversampled = oversampled_training(split, seed)
-    aucs = {}
-    for name in CANDIDATES:
+
+    def test_auc(name: str) -> float | None:
         model = fit_candidate(name, oversampled, split.prep, forest, boosted)
         predictions = predict_test(model, split)
         if predictions_dir:
             predictions.write.mode("overwrite").parquet(f"{predictions_dir}/{name}")
             predictions = predictions.sparkSession.read.parquet(f"{predictions_dir}/{name}")
-        aucs[name] = auc(predictions)
+        return auc(predictions)
+
+    with ThreadPoolExecutor(len(CANDIDATES)) as pool:  # each leaves executors idle between its jobs
+        aucs = dict(zip(CANDIDATES, pool.map(test_auc, CANDIDATES)))
     chosen = choose(aucs)
     bundle = fit_bundle(chosen, split.train, split.prep, forest, boosted, aucs[chosen])
-    bundle.training = {"aucs": aucs, "chosen": chosen, "train_rows": split.train_rows, "test_rows": split.test_rows}
+    bundle.training = {"aucs": aucs, "chosen": chosen, "train_rows": split.train_rows, "test_rows": split.test_rows,
+                       "test_leavers": split.test.where(F.col(LABEL) == 1).count(), "saved_auc": auc(bundle.transform(split.test))}
     return TrainingResult(split, aucs, chosen, bundle)
 
 
@@ -210,10 +222,16 @@ class Bundle:
         return [(f, float(v) / float(total)) for f, v in zip(self.features, values)]
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/model")
+        """Save under a new name, then let the metadata point to it.
+
+        A save that is stopped leaves the earlier bundle, or none, but never a
+        model beside the metadata of another.
+        """
+        folder = f"model-{uuid.uuid4().hex}"
+        self.model.save(f"{path}/{folder}")
         spark = SparkSession.getActiveSession()
         meta = json.dumps({"name": self.name, "features": list(self.features), "test_auc": self.test_auc,
-                           "training": self.training})
+                           "training": self.training, "folder": folder})
         spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
     @staticmethod
@@ -230,7 +248,7 @@ class Bundle:
         if not Bundle.exists(spark, path):
             raise FileNotFoundError(f"no saved attrition model at {path}")
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        return Bundle(PipelineModel.load(f"{path}/model"), meta["name"], tuple(meta["features"]), meta["test_auc"],
+        return Bundle(PipelineModel.load(f"{path}/{meta['folder']}"), meta["name"], tuple(meta["features"]), meta["test_auc"],
                       meta.get("training"))
 
 
@@ -240,7 +258,7 @@ def fit_bundle(name: str, train_rows: DataFrame, prep: Preprocessing, forest: Fo
     forest, boosted = forest or ForestParams(), boosted or BoostedParams()
     stages = [SQLTransformer(statement=prep.sql()),
               VectorAssembler(inputCols=prep.input_columns(), outputCol="features")]
-    rows = train_rows
+    rows = _in_few_tasks(train_rows)
     if name == FOREST:
         rows = _with_balanced_weights(rows)
     stages.append(_classifier(name, forest, boosted, weighted=name == FOREST))
