@@ -33,7 +33,7 @@ BOOSTED = "boosted_trees"
 CANDIDATES = (FOREST, BOOSTED)
 TOP_FACTORS = 3
 # Rows per task while fitting: every tree level is a job, so small tables are fitted in few tasks.
-FIT_ROWS = 20_000
+FIT_ROWS = 5_000
 
 
 @dataclass
