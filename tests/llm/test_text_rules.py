@@ -86,6 +86,14 @@ def test_boilerplate_lines_go_and_depleted_documents_are_rejected(spark):
     assert {r.doc_id for r in quality_verdicts(docs).filter("kept").collect()} == set(kept)
 
 
+def test_a_line_on_a_tenth_of_a_large_host_is_boilerplate(spark):
+    own = lambda doc: " ".join(f"w{doc}x{k}" for k in range(60))
+    rows = [(d, own(d) + ("\nAll rights reserved." if d % 10 == 0 else "\nSeen rarely." if d % 40 == 1 else ""), "site") for d in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in keep_good_documents(docs).collect()} == {d: text.removesuffix("\nAll rights reserved.") for d, text, _ in rows}
+    assert {r.doc_id for r in quality_verdicts(docs).filter("n_boilerplate_words = 3").collect()} == set(range(0, 400, 10))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert not remove_repeated_lines(docs).collect() + quality_verdicts(docs).collect() + keep_good_documents(docs).collect()
