@@ -36,6 +36,13 @@ def test_template_of_a_host_is_deduced_from_its_pages(spark):
     assert texts(spark, rows) == {n: ("story %d " % n * 30).strip() + "\n\n" + ("end %d " % (n * n) * 9).strip() for n in range(40)}
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    html = "<html><body><div><p>Daily News</p><p>Since {}</p></div><article><h1>{}</h1><p>{}</p></article></body></html>"
+    story = lambda n: (f"head {n}", f"story {n} " * 20 + "end")
+    rows = [(n, f"https://copies.example/?page={n}", html.format(n, *story(max(n, 40)))) for n in range(60)]
+    assert texts(spark, rows) == {n: "\n\n".join(story(max(n, 40))) for n in range(60)}
+
+
 def test_blocks_know_their_article():
     assert [b.article for b in read_blocks("<p>x</p><article><p>y</p></article><p>z")] == [False, True, False]
 

@@ -8,6 +8,9 @@ elements that hold their tokens, and what the template leaves open are slots.
 The element that holds most slot text over all pages of the host is where its
 articles stand; its slots are the article, in page order.
 
+Pages with the same content under several addresses count as one, or an article
+with many copies would look like a template.
+
 Occurrence vectors are compared by a sum of hashes, one per page, so they are
 never put together and a host may have any number of pages.
 """
@@ -42,6 +45,7 @@ AROUND_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menus?|nav|navbar|navigation|newsletter|notices?"
     r"|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|side|social|sponsor\w*|subscribe|toolbar|widgets?|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
 
+TOKENS = "array<struct<token: long, times: long, letters: long, depth: int>>"
 MIN_PAGES = 10
 MIN_SHARE = 0.5
 
@@ -139,9 +143,11 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
 
 def _templates(pages: DataFrame) -> DataFrame:
     """Per host with enough pages: the tokens of its template, and the element that holds its articles."""
-    tokens = stored(pages.filter("host != ''").mapInArrow(_occurrences, "host string, token long, pages long, vector long, letters long, depth int")
-                    .groupBy("host", "token").agg(F.sum("pages").alias("pages"), F.sum(F.col("vector").cast("decimal(38,0)")).alias("vector"),
-                                                  F.sum("letters").alias("letters"), F.max("depth").alias("depth")), "page-tokens")
+    contents = (pages.filter("host != ''").mapInArrow(_occurrences, f"host string, page long, tokens {TOKENS}")
+                .groupBy("host", "page").agg(F.min("tokens").alias("tokens")))
+    tokens = stored(contents.select("host", "page", F.inline("tokens")).groupBy("host", "token").agg(
+        F.count("*").alias("pages"), F.sum((F.col("page") * F.col("times")).cast("decimal(38,0)")).alias("vector"),
+        F.sum("letters").alias("letters"), F.max("depth").alias("depth")), "page-tokens")
     total = F.max(F.when(F.col("depth") == 0, F.struct("pages", "letters")))
     hosts = tokens.groupBy("host").agg(total.alias("all")).filter(F.col("all.pages") >= MIN_PAGES)
     usual = tokens.filter(F.col("pages") >= MIN_PAGES * MIN_SHARE).join(hosts, "host").filter(F.col("pages") >= MIN_SHARE * F.col("all.pages"))
@@ -154,31 +160,26 @@ def _templates(pages: DataFrame) -> DataFrame:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens of each batch's pages, summed by host: texts have depth -1, the page itself 0, elements their own depth."""
+    """Each page's content and tokens: texts have depth -1, the page itself 0, elements their own depth."""
+    kind = pa.list_(pa.struct([("token", pa.int64()), ("times", pa.int64()), ("letters", pa.int64()), ("depth", pa.int32())]))
     for batch in batches:
         for part in chunks(batch, size=8 << 20):
-            found: dict[tuple[str, int], list[int]] = {}
-            for host, html in zip(part["host"].to_pylist(), part["text"].to_pylist()):
-                blocks, page = read_blocks(html), crc32(html.encode("utf-8", "replace"))
-                times, letters, depth = Counter(), Counter(), {0: 0}
-                times[0] = 1
+            contents, tokens = [], []
+            for html in part["text"].to_pylist():
+                blocks = read_blocks(html)
+                content = "\n".join([b.text for b in blocks if b.article] or [b.text for b in blocks])
+                times, letters, depth = Counter({0: 1}), Counter(), {0: 0}
                 for block in blocks:
                     times[block.token] += 1
                     depth[block.token] = -1
                     letters[0] += len(block.text)
                     for level, token in enumerate(block.path, 1):
-                        times[token] += 1
+                        times[token] = 1  # an element counts once a page, however much text its slots hold
                         letters[token] += len(block.text)
                         depth[token] = level
-                for token, n in times.items():
-                    sums = found.setdefault((host, token), [0, 0, 0, depth[token]])
-                    sums[0] += 1
-                    # An element counts once a page, however much text its slots hold.
-                    sums[1] += page * (n if depth[token] < 0 else 1)
-                    sums[2] += letters[token]
-            columns = [[h for h, _ in found], [t for _, t in found], *map(list, zip(*found.values()))] if found else [[]] * 6
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.string(), *[pa.int64()] * 4, pa.int32()))], ["host", "token", "pages", "vector", "letters", "depth"])
+                contents.append(crc32(content.encode("utf-8", "replace")))
+                tokens.append([{"token": t, "times": n, "letters": letters[t], "depth": depth[t]} for t, n in times.items()])
+            yield pa.RecordBatch.from_arrays([part["host"], pa.array(contents, pa.int64()), pa.array(tokens, kind)], ["host", "page", "tokens"])
 
 
 def _articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
