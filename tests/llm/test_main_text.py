@@ -43,6 +43,15 @@ def test_copies_of_an_article_are_no_template(spark):
     assert texts(spark, rows) == {n: "\n\n".join(story(max(n, 40))) for n in range(60)}
 
 
+@pytest.mark.parametrize("html", [
+    "<div class='layout has-sidebar'><div>{}</div></div>", "<article class='post has-comments'>{}</article>", "<div class='content no-sidebar'>{}</div>",
+    "<div class=page-with-header>{}</div>", "<article class='post share'>{}</article>", "<div class='page sidebar'><article>{}</article></div>",
+    "<div class='page widget'>{}<div class=sidebar>no</div></div>",
+    "<div class='page social'><main>{}</main><div id=comments><article>a reader</article></div></div><div class=sidebar><article>no</article></div>"])
+def test_names_never_hide_the_article(html):
+    assert [b.text for b in read_blocks(html.format("<h1>Head</h1><p>A long story</p>") + "<div class='site-footer'>no</div>")] == ["Head", "A long story"]
+
+
 def test_blocks_know_their_article():
     assert [b.article for b in read_blocks("<p>x</p><article><p>y</p></article><p>z")] == [False, True, False]
 

@@ -40,10 +40,10 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 AROUND = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "canvas", "object", "audio", "video", "head", "fieldset"}
 ARTICLE = {"article", "main"}
-#: Words in class, id or role that mark what stands around an article.
+#: Whole names in class, id or role that mark what stands around an article; "has-sidebar" tells of the page and marks nothing.
 AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menus?|nav|navbar|navigation|newsletter|notices?"
-    r"|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|side|social|sponsor\w*|subscribe|toolbar|widgets?|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+    r"(?<!\S)(?:(?:site|global|main|top|bottom|left|right|primary|secondary|cookie)[_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menus?|nav|navbar|navigation|newsletter|notices?"
+    r"|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|side|social|sponsor\w*|subscribe|toolbar|widgets?|complementary|contentinfo|search)(?!\S)", re.I)
 
 TOKENS = "array<struct<token: long, times: long, letters: long, depth: int>>"
 MIN_PAGES = 10
@@ -60,7 +60,10 @@ class Block(NamedTuple):
 def read_blocks(html: str) -> list[Block]:
     """The texts between block elements, outside of what markup itself sets apart from articles."""
     blocks: list[Block] = []
-    open_: list[tuple[str, int, bool]] = []  # name, token, inside an article
+    open_: list[tuple[str, int, bool, tuple[int, ...]]] = []  # name, token, inside an article, marked elements around
+    marks: list[tuple[int, ...]] = []  # per block: the elements around it whose names set them apart
+    headed: set[int] = set()  # marked elements with a headline
+    n_marked = 0
     words: list[str] = []
     at = skip = 0
     skipped = ""
@@ -69,8 +72,9 @@ def read_blocks(html: str) -> list[Block]:
         text = " ".join("".join(words).split())
         words.clear()
         if text:
-            path = tuple(t for _, t, _ in open_)
+            path = tuple(e[1] for e in open_)
             blocks.append(Block(path, crc32(text.encode("utf-8", "replace"), path[-1] if path else 0), text, bool(open_) and open_[-1][2]))
+            marks.append(open_[-1][3] if open_ else ())
 
     end = len(html)
     while at < end:
@@ -104,7 +108,7 @@ def read_blocks(html: str) -> list[Block]:
                     break
             continue
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[3])) if m[3] else ""
-        if name in AROUND and not (name == "header" and open_ and open_[-1][2]) or names and name not in ("html", "body") and AROUND_NAMES.search(names) or m[3] and _HIDDEN.search(m[3]):
+        if name in AROUND and not (name == "header" and open_ and open_[-1][2]) or name in INLINE and AROUND_NAMES.search(names) or m[3] and _HIDDEN.search(m[3]):
             if name not in INLINE:
                 end_block()
             if name not in VOID and not m[3].endswith("/"):
@@ -117,10 +121,34 @@ def read_blocks(html: str) -> list[Block]:
             continue
         if open_ and open_[-1][0] == name and name in ("p", "li", "tr", "td", "th", "dt", "dd", "option"):
             open_.pop()  # its end tag may be left out
-        up = open_[-1] if open_ else ("", 0, False)
-        open_.append((name, crc32(f"{name} {names}".encode("utf-8", "replace"), up[1]), up[2] or name in ARTICLE or "main" in names.split()))
+        up = open_[-1] if open_ else ("", 0, False, ())
+        around = up[3]
+        if names and name not in ("html", "body") and (name not in ARTICLE or up[2]) and AROUND_NAMES.search(names):
+            n_marked += 1
+            around += (n_marked,)
+        if name == "h1":
+            headed.update(around)
+        open_.append((name, crc32(f"{name} {names}".encode("utf-8", "replace"), up[1]), up[2] or name in ARTICLE or "main" in names.split(), around))
     end_block()
-    return blocks
+    return _unmarked(blocks, marks, headed) if n_marked else blocks
+
+
+def _unmarked(blocks: list[Block], marks: list[tuple[int, ...]], headed: set[int]) -> list[Block]:
+    """The blocks outside of marked elements; a mark is void on what holds the page's only articles, or its headline and most of its text."""
+    letters, in_articles = Counter(), Counter()
+    for block, around in zip(blocks, marks):
+        for mark in around:
+            letters[mark] += len(block.text)
+            in_articles[mark] += len(block.text) * block.article
+    total = sum(len(b.text) for b in blocks)
+    void = {mark for mark in headed if 2 * letters[mark] > total}
+    left = lambda: [b for b, around in zip(blocks, marks) if void.issuperset(around)]
+    # Reader comments may be article elements too, so the largest comes first and the search ends at the first article.
+    for mark, n in sorted(in_articles.items(), key=lambda x: (-x[1], x[0])):
+        if not n or any(b.article for b in left()):
+            break
+        void.add(mark)
+    return left()
 
 
 def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
