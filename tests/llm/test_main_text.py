@@ -52,6 +52,13 @@ def test_names_never_hide_the_article(html):
     assert [b.text for b in read_blocks(html.format("<h1>Head</h1><p>A long story</p>") + "<div class='site-footer'>no</div>")] == ["Head", "A long story"]
 
 
+def test_headline_and_lead_outside_the_body_element(spark):
+    html = ("<html><body><div class=top><p>Daily News of the whole wide world</p><p>Since 1900</p></div><div class=post><h1>Head {0}</h1><p>By us</p>"
+            "<p class=lead>Lead {0}</p><div class=body><p>{1}</p></div></div><div class=end><p>{0}</p><p>Printed here</p></div></body></html>")
+    rows = [(n, f"https://post.example/{n}", html.format(n, f"story {n} " * 40)) for n in range(30)]
+    assert texts(spark, rows) == {n: f"Head {n}\n\nLead {n}\n\n" + ("story %d " % n * 40).strip() for n in range(30)}
+
+
 def test_blocks_know_their_article():
     assert [b.article for b in read_blocks("<p>x</p><article><p>y</p></article><p>z")] == [False, True, False]
 

@@ -6,7 +6,8 @@ have the same occurrence vector and form a class.  A class of several tokens on
 most of a host's pages is part of the template.  Classes are nested by the
 elements that hold their tokens, and what the template leaves open are slots.
 The element that holds most slot text over all pages of the host is where its
-articles stand; its slots are the article, in page order.
+articles stand.  Its slots are the article, in page order, with those of the
+elements around it that add more slot text than template, such as a headline.
 
 Pages with the same content under several addresses count as one, or an article
 with many copies would look like a template.
@@ -220,5 +221,19 @@ def _articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def article(blocks: list[Block], template: set[int], place: int | None) -> str:
     """Slots of the article: those in the page's own article element, else those where the host's articles stand."""
-    inside = [b for b in blocks if b.article] or [b for b in blocks if place in b.path] or blocks
+    inside = [b for b in blocks if b.article] or _around(blocks, template, place) or blocks
     return "\n\n".join(b.text for b in inside if b.token not in template)
+
+
+def _around(blocks: list[Block], template: set[int], place: int | None) -> list[Block]:
+    """The blocks of the outermost element around the place that adds more slot text than template."""
+    path = next((b.path[:b.path.index(place)] for b in blocks if place in b.path), None)
+    if path is None:
+        return []
+    added, outer = Counter(), set(path)
+    for block in blocks:
+        if place not in block.path:
+            for token in outer.intersection(block.path):
+                added[token] += -len(block.text) if block.token in template else len(block.text)
+    widest = next((token for token in path if added[token] > 0), place)
+    return [b for b in blocks if widest in b.path]
