@@ -35,9 +35,20 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    Documents without an id belong to no group and stay.  Rows that repeat an id
+    with its text, or a text without an id, become one row.
+    """
     groups = near_duplicate_groups(docs)
-    return docs.join(groups.filter("component_id = doc_id").select("doc_id").distinct(), "doc_id").select(docs.columns)
+    first = docs.join(groups.filter("component_id = doc_id").select("doc_id").distinct(), "doc_id").select(docs.columns)
+    kept = first.union(docs.filter("doc_id is null"))
+    repeated = stored(docs.groupBy(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key")).count().filter("count > 1"), "repeated-rows")
+    if repeated.isEmpty():
+        return kept
+    # Only repeated rows move with their texts.
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_key"))
+    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
