@@ -3,8 +3,10 @@
 Pages of one host come from a few templates.  A token of a page is an element
 on its path or a text in it.  Tokens that occur equally often on every page
 have the same occurrence vector and form a class.  A class of several tokens on
-most of a host's pages is part of the template.  Classes are nested by the
-elements that hold their tokens, and what the template leaves open are slots.
+most of a host's pages is part of the template, and what the template leaves
+open are slots.  The order and nesting of classes are not compared between pages,
+and a frame on less than half of a host's pages is not recognised as template.
+
 The element that holds most slot text over all pages of the host is where its
 articles stand.  Its slots are the article, in page order, with those of the
 elements around it that add more slot text than template, such as a headline.
@@ -183,7 +185,7 @@ def _templates(pages: DataFrame) -> DataFrame:
     # Tokens with one occurrence vector are a class; a lone token is chance.
     classes = usual.groupBy("host", "vector").agg(F.collect_list(F.struct("token", "letters", "depth")).alias("members"), F.first("all").alias("all")).filter(F.size("members") > 1)
     members = classes.select("host", "all", F.inline("members"))
-    # Classes nest by depth: the deepest element that still holds most slot text is the articles' place.
+    # The deepest element that still holds most text is the articles' place.
     place = F.max_by("token", F.when((F.col("depth") > 0) & (F.col("letters") >= 0.8 * F.col("all.letters")), F.col("depth")))
     return members.groupBy("host").agg(F.collect_list(F.when(F.col("depth") < 0, F.col("token"))).alias("template"), place.alias("place"))
 
