@@ -16,7 +16,9 @@ from workforce.llm.personal_data import KINDS, personal_data, span_list
 from workforce.llm.pieces import encode_sampled
 from workforce.llm.quality import quality_verdicts
 from workforce.llm.repeats import remove_repeated_passages
+from workforce.llm.simhash import simhash_groups
 from workforce.llm.token_counts import count_tokens
+from workforce.llm.whitening import whiten
 from workforce.sources.tables import read_table
 
 
@@ -74,3 +76,13 @@ def sampled_pieces(spark: SparkSession, data_dir: str, model: str | None = None)
 def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Half of the corpus's tokens, with small sources, languages and topics lifted."""
     return sample_to_targets(read_table(spark, data_dir, "documents")).drop("text", "n_chars")
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and its group of fingerprints at most four bits apart."""
+    return simhash_groups(read_table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first four principal components, scaled to equal variance."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
