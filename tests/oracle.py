@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("employees", "performance_ratings", "employee_feed", "attrition_risk", "salary_benchmarks",
-          "wage_series", "pay_bands", "wage_responses")
+          "wage_series", "pay_bands", "wage_responses", "embeddings")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
