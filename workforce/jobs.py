@@ -19,7 +19,7 @@ from workforce.functions.dates import DEFAULT_AS_OF
 from workforce.functions.numeric import round_even
 from workforce.operators import attrition as attr
 from workforce.operators import compensation as comp
-from workforce.operators import followup, loads, models, roster
+from workforce.operators import backtest, followup, loads, models, roster
 from workforce.operators import performance as perf
 from workforce.operators import risk as risk_ops
 from workforce.plans import dashboard, refresh
@@ -493,6 +493,11 @@ def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "model string, test_rows bigint, leavers bigint, selection_auc double, saved_auc double")
 
 
+def attrition_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was expected to leave within the last year, from what was known before it, and who did."""
+    return backtest.attrition_backtest(Tables(spark, data_dir).employees)
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each feature in the chosen model."""
     return models.importances_table(saved_model(spark, data_dir), spark)

@@ -10,11 +10,10 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -27,12 +26,13 @@ from workforce.functions.text import display_feature_name
 from workforce.operators.attrition import (CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, SEED,
                                            TENURE_FEATURES, Preprocessing, assemble, fit_preprocessing,
                                            smote, stratified_split)
+from workforce.operators.boosting import BoostedParams, BoostedTrees
 
 FOREST = "random_forest"
 BOOSTED = "boosted_trees"
 CANDIDATES = (FOREST, BOOSTED)
 TOP_FACTORS = 3
-# Rows per task while fitting: every tree level is a job, so small tables are fitted in few tasks.
+# Rows per task while fitting the forest: every tree level is a job, so small tables are fitted in few tasks.
 FIT_ROWS = 5_000
 
 
@@ -44,16 +44,6 @@ class ForestParams:
     seed: int = SEED
 
 
-@dataclass
-class BoostedParams:
-    max_iter: int = 300
-    max_depth: int = 6
-    step_size: float = 0.05
-    subsampling_rate: float = 0.8
-    feature_subset: str = "0.8"
-    seed: int = SEED
-
-
 def feature_lists(with_tenure: bool = True) -> tuple[tuple[str, ...], tuple[str, ...]]:
     numeric = tuple(c for c in NUMERIC_FEATURES if with_tenure or c not in TENURE_FEATURES)
     return numeric, CATEGORICAL_FEATURES
@@ -67,9 +57,7 @@ def _classifier(name: str, forest: ForestParams, boosted: BoostedParams, weighte
         if weighted:
             clf.setWeightCol("_weight")
         return clf
-    return GBTClassifier(maxIter=boosted.max_iter, maxDepth=boosted.max_depth, stepSize=boosted.step_size,
-                         subsamplingRate=boosted.subsampling_rate, featureSubsetStrategy=boosted.feature_subset,
-                         lossType="logistic", seed=boosted.seed, featuresCol="features", labelCol=LABEL)
+    return BoostedTrees(LABEL, "employee_id", boosted)
 
 
 def _with_balanced_weights(rows: DataFrame) -> DataFrame:
@@ -184,8 +172,7 @@ def train(features: DataFrame, with_tenure: bool = True, forest: ForestParams |
             predictions = predictions.sparkSession.read.parquet(f"{predictions_dir}/{name}")
         return auc(predictions)
 
-    with ThreadPoolExecutor(len(CANDIDATES)) as pool:  # each leaves executors idle between its jobs
-        aucs = dict(zip(CANDIDATES, pool.map(test_auc, CANDIDATES)))
+    aucs = {name: test_auc(name) for name in CANDIDATES}
     chosen = choose(aucs)
     bundle = fit_bundle(chosen, split.train, split.prep, forest, boosted, aucs[chosen])
     bundle.training = {"aucs": aucs, "chosen": chosen, "train_rows": split.train_rows, "test_rows": split.test_rows,
