@@ -9,7 +9,7 @@ from decimal import Decimal
 from builders import employees, reviews
 from workforce import jobs
 from workforce.operators import followup, loads
-from workforce.sources.sinks import replace_table
+from workforce.sources.versions import read_stored, replace_table
 
 D = dt.date
 
@@ -78,7 +78,7 @@ def test_a_table_can_replace_itself(spark, tmp_path):
     path = str(tmp_path / "numbers")
     spark.range(10).write.parquet(path)
     assert replace_table(spark.read.parquet(path).where("id > 3"), path).count() == 6
-    assert spark.read.parquet(path).count() == 6
+    assert read_stored(spark, path).count() == 6
 
 
 def test_priorities_are_below_market(spark, small_dir):

@@ -24,8 +24,9 @@ from workforce.operators import performance as perf
 from workforce.operators import risk as risk_ops
 from workforce.plans import dashboard, refresh
 from workforce.session import checkpoint_root, scratch_path, shared_root
-from workforce.sources.sinks import read_csv, replace_table, write_csv
+from workforce.sources.sinks import read_csv, write_csv
 from workforce.sources.tables import EMPLOYEE_COLUMNS, Tables, table_path
+from workforce.sources.versions import append_table, replace_table, table_folders
 from workforce.sources.wages import flatten_wages
 from workforce.streaming import review_summary as review_stream
 
@@ -106,10 +107,13 @@ def display_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return comp.display_columns(_comparison(Tables(spark, data_dir)))
 
 
-def benchmark_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Built benchmarks as new national rows of the stored benchmark table."""
+def benchmark_write_back(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Append the built benchmarks to the benchmark table at ``target`` as national rows; returns these."""
     t = Tables(spark, data_dir)
-    return comp.benchmark_rows_for_store(_benchmarks(t), t.salary_benchmarks)
+    checkpoint_root(spark)
+    rows = comp.benchmark_rows_for_store(_benchmarks(t), t.salary_benchmarks).checkpoint()
+    append_table(rows, target or scratch_path(spark, "salary_benchmarks"))
+    return rows
 
 
 # -- roster ------------------------------------------------------------------
@@ -445,7 +449,7 @@ def model_path(spark: SparkSession, data_dir: str, with_tenure: bool = True) ->
     The name depends on the employee table's path, size and modification
     time, so a changed table gets a new model.
     """
-    emp = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "employees"))
+    emp = spark._jvm.org.apache.hadoop.fs.Path(table_folders(spark, table_path(data_dir, "employees"))[-1])
     fs = emp.getFileSystem(spark._jsc.hadoopConfiguration())
     status = fs.getFileStatus(emp)
     key = f"{emp.toUri().toString()}|{fs.getContentSummary(emp).getLength()}|{status.getModificationTime()}"
@@ -527,9 +531,9 @@ def score_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.score_active(_features(t), t.employees, bundle)
 
 
-def results_write_back(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New scores in the stored risk table's schema."""
-    return models.risk_rows_for_store(score_attrition(spark, data_dir))
+def results_write_back(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the risk table at ``target`` with new scores in its schema."""
+    return _written(models.risk_rows_for_store(score_attrition(spark, data_dir)), target, "attrition_risk")
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -603,10 +607,13 @@ def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def full_refresh(spark: SparkSession, data_dir: str, task: str = "all", force_retrain: bool = False,
-                 out_dir: str | None = None) -> DataFrame:
-    """Run the whole refresh into ``out_dir``, replacing its exports, or else into a fresh shared folder."""
+                 out_dir: str | None = None, store: str | None = None) -> DataFrame:
+    """Run the whole refresh into ``out_dir``, replacing its exports, or else into a fresh shared folder.
+
+    ``store`` keeps new scores and benchmarks for later runs.
+    """
     return refresh.full_refresh(spark, data_dir, out_dir=out_dir or scratch_path(spark, "refresh"),
-                                model_dir=model_path(spark, data_dir), task=task, force_retrain=force_retrain)
+                                model_dir=model_path(spark, data_dir), task=task, force_retrain=force_retrain, store=store)
 
 
 def review_stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforce.functions.dates import as_of_lit
@@ -19,7 +19,7 @@ from workforce.functions.numeric import round_even
 from workforce.functions.text import dollars, signed_percent, title_key
 from workforce.operators.joins import join_lookup
 from workforce.operators.quantiles import exact_quantiles
-from workforce.operators.ranking import top_n
+from workforce.operators.ranking import global_rank, top_n
 from workforce.sources.wages import flatten_wages, latest_wage_per_series
 
 MARKET_SOURCE = "BLS OES"
@@ -225,13 +225,12 @@ def display_columns(comparison: DataFrame) -> DataFrame:
 def benchmark_rows_for_store(benchmarks: DataFrame, stored: DataFrame) -> DataFrame:
     """Built benchmarks as national rows of the stored benchmark table.
 
-    New ids continue after the largest stored id, in title order.  The
-    numbering window runs over the benchmark rows, at most one per title.
+    New ids continue after the largest stored id, in title order.
     """
     max_id = stored.select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
-    w = Window.orderBy("job_title")
-    return benchmarks.select(
-        (max_id + F.row_number().over(w)).cast("bigint").alias("id"),
+    ranked = global_rank(benchmarks, [F.col("job_title")], rank_col="id")
+    return ranked.select(
+        (max_id + F.col("id")).cast("bigint").alias("id"),
         "job_title", F.lit(None).cast("string").alias("state"),
         *[F.col(c).cast("decimal(12,2)").alias(c) for c in ("benchmark_low", "benchmark_mid", "benchmark_high")],
         "source", "as_of_date")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from workforce.functions.dates import parse_date
 from workforce.functions.text import strip_ws
 from workforce.sources.tables import EMPLOYEE_COLUMNS
+from workforce.sources.versions import append_table, replace_table
 
 FEED_REQUIRED = ("employee_id", "first_name", "last_name", "hiredate")
 DATE_COLUMNS = ("birthdate", "hiredate", "termdate")
@@ -71,10 +72,9 @@ def load_extract(feed: DataFrame, target: str, mode: str = "overwrite") -> DataF
     ``mode`` is ``overwrite`` (replace the table) or ``append``.  Returns the
     written table as read back.
     """
-    from workforce.sources.sinks import write_table
-
-    write_table(typed_feed(feed), target, mode=mode)
-    return feed.sparkSession.read.parquet(target)
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"unknown write mode {mode!r}")
+    return (append_table if mode == "append" else replace_table)(typed_feed(feed), target)
 
 
 # Stored columns an extract row may change for an existing employee.

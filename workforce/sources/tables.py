@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workforce.sources.versions import read_stored
+
 EMPLOYEE_COLUMNS = (
     "employee_id", "first_name", "last_name", "gender", "birthdate", "hiredate", "termdate",
     "department", "job_title", "state", "city", "education_level", "salary",
@@ -49,7 +51,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Columns are selected by name, so later projections prune the scan.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
+    df = read_stored(spark, table_path(data_dir, name))
     schema = SCHEMAS.get(name)
     if schema is None:
         return df
