@@ -6,6 +6,8 @@ import pytest
 
 from workforce import jobs
 from workforce.operators import models
+from workforce.sources.tables import read_table, table_path
+from workforce.sources.versions import replace_table
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +61,14 @@ def test_every_active_employee_gets_a_score_and_its_tier(spark, small_dir, train
     assert all(r.risk_label == tier(r.risk_score) for r in scores)
 
 
+def test_new_scores_replace_the_stored_ones(spark, small_dir, trained, tmp_path):
+    target = table_path(str(tmp_path), "attrition_risk")
+    replace_table(read_table(spark, small_dir, "attrition_risk"), target)
+    returned = jobs.results_write_back(spark, small_dir, target=target)
+    stored = read_table(spark, str(tmp_path), "attrition_risk")
+    assert sorted(returned.collect()) == sorted(stored.collect()) and {r.model_version for r in stored.collect()} == {trained.chosen}
+
+
 def test_a_stopped_save_keeps_the_earlier_model(spark, small_dir, trained, tmp_path, monkeypatch):
     path = str(tmp_path / "bundle")
     trained.bundle.save(path)

@@ -6,11 +6,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforce.functions.dates import parse_date
 from workforce.functions.text import strip_ws
+from workforce.sources.csv_extract import MissingColumnError
 from workforce.sources.tables import EMPLOYEE_COLUMNS
 from workforce.sources.versions import append_table, replace_table
 
@@ -33,10 +34,6 @@ REQUIRED_COLUMNS = {
 REFERENCING_TABLES = ("performance_ratings", "attrition_risk")
 
 
-class MissingColumnError(ValueError):
-    pass
-
-
 def typed_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw all-text extract rows as typed employee rows.
 
@@ -52,18 +49,24 @@ def typed_feed(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     for c in EMPLOYEE_COLUMNS:
         if c not in raw.columns:
             raw = raw.withColumn(c, F.lit(None).cast("string"))
-    eid = strip_ws(F.col("employee_id").cast("string"))
-    cols = []
-    for c in EMPLOYEE_COLUMNS:
-        if c == "employee_id":
-            cols.append(eid.alias(c))
-        elif c in DATE_COLUMNS:
-            cols.append(parse_date(F.col(c).cast("string")).alias(c))
-        elif c == "salary":
-            cols.append(F.regexp_replace(F.col(c).cast("string"), ",", "").try_cast("decimal(12,2)").alias(c))
-        else:
-            cols.append(F.col(c).cast("string").alias(c))
-    return raw.where(eid.isNotNull() & (eid != "")).select(*cols, *keep)
+    return raw.where(has_id()).select(*(typed(c).alias(c) for c in EMPLOYEE_COLUMNS), *keep)
+
+
+def has_id() -> Column:
+    """Whether a raw extract row names an employee."""
+    return F.coalesce(strip_ws(F.col("employee_id").cast("string")), F.lit("")) != ""
+
+
+def typed(name: str) -> Column:
+    """A raw text column as the employee table has it; null if it can't be read."""
+    text = F.col(name).cast("string")
+    if name == "employee_id":
+        return strip_ws(text)
+    if name in DATE_COLUMNS:
+        return parse_date(text)
+    if name == "salary":
+        return F.regexp_replace(text, ",", "").try_cast("decimal(12,2)")
+    return text
 
 
 def load_extract(feed: DataFrame, target: str, mode: str = "overwrite") -> DataFrame:

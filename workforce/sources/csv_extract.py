@@ -2,8 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class MissingColumnError(ValueError):
+    pass
+
 
 # Header spellings of the same column, after normalisation, and their schema name.
 HEADER_ALIASES = {
@@ -19,10 +28,45 @@ def normalise_header(name: str) -> str:
     return HEADER_ALIASES.get(norm, norm)
 
 
-def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV extract with every column read as text, headers normalised."""
-    df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
-    return df.toDF(*[normalise_header(c) for c in df.columns])
+def read_extract(spark: SparkSession, path: str, required: tuple[str, ...] = ()) -> DataFrame:
+    """Headered CSV files with every column read as text, headers normalised.
+
+    ``path`` is one file or a folder of them.  Each file is read by its own
+    header, so columns may differ in order or be missing.  Quoted values may
+    hold commas, quotes and line breaks.  Raises MissingColumnError if a file
+    lacks a required column.
+    """
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file in _data_files(spark, path):
+        names = _header(spark, file)
+        missing = [c for c in required if c not in names]
+        if missing:
+            raise MissingColumnError(f"{file} lacks required columns: {missing}")
+        if names:
+            layouts.setdefault(names, []).append(file)
+    if not layouts:
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in required) or "employee_id string")
+    reader = spark.read.options(header=True, escape='"', multiLine=True, enforceSchema=True)
+    parts = [reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in names])).csv(files) for names, files in layouts.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _data_files(spark: SparkSession, path: str) -> list[str]:
+    """The file itself, or the files of a folder but for hidden ones such as success marks."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = at.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(at)
+    return sorted(s.getPath().toString() for s in found if s.isFile() and s.getPath().getName()[0] not in "._")
+
+
+def _header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """The normalised column names in the first line of a file; none if it is empty."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(file)
+    stream = at.getFileSystem(spark._jsc.hadoopConfiguration()).open(at)
+    try:
+        line = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return tuple(normalise_header(c) for c in next(csv.reader([line.removeprefix("\ufeff")]))) if line else ()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
