@@ -143,7 +143,7 @@ def test_review_order_across_batches_and_partitions(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
     try:
         resolved = performance.resolve_scores(builders.reviews(spark, rows))
-        got = {r.id: (r.prev_score, r.pos, r.pos_from_end)
+        got = {r.id: (r.prev_score, r.pos_from_end)
                for r in performance.order_reviews(resolved, partitions=5).collect()}
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
@@ -154,7 +154,7 @@ def test_review_order_across_batches_and_partitions(spark):
     for emp, hist in by_emp.items():
         for k, r in enumerate(hist):
             prev = hist[k - 1][4] if k else None
-            want[r[0]] = (prev, k + 1, len(hist) - k)
+            want[r[0]] = (prev, len(hist) - k)
     assert got == want
 
 

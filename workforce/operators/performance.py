@@ -10,8 +10,15 @@ that Spark combines map-side.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from workforce.functions.labels import (HIGH_SCORE, LOW_SCORE, NO_SCORES_DEFAULT, TREND_WINDOW,
                                         label_score, score_word, trend_direction)
@@ -44,123 +51,69 @@ def resolve_scores(reviews: DataFrame, any_score: bool | None = None) -> DataFra
                         "performance", resolved.alias("score"))
 
 
-ORDER = ("employee_id", "review_date", "id")
-
-
-def _partition_walker():
-    """The per-partition walk, built as closures so Spark ships it by value
-    (executors need pandas, not this package)."""
-
-    def _emit_runs(pdf, first_is_edge: bool, last_is_edge: bool, part: int):
-        """Positions and predecessor scores for complete runs (one employee each) of a sorted frame."""
-        import pandas as pd
-
-        run = pdf["_run"]
-        grouped = pdf.groupby(run, sort=False)
-        pos = grouped.cumcount() + 1
-        size = grouped["employee_id"].transform("size")
-        prev = grouped["score"].shift(1)
-        edge = pd.Series(False, index=pdf.index)
-        if first_is_edge:
-            edge |= run == run.iloc[0]
-        if last_is_edge:
-            edge |= run == run.iloc[-1]
-        return pdf.drop(columns=["_run"]).assign(
-            _part=part, _pos_in_run=pos.astype("int64"), _from_end_in_run=(size - pos + 1).astype("int64"),
-            _prev_in_run=prev, _edge=edge)
-
-    def _walk_sorted_partition(batches):
-        """Walk one sorted partition: runs of one employee get positions and the
-        previous score inside the run.  Only the run still open at a batch
-        boundary is carried over, so memory is bounded by one employee's run
-        within one partition."""
-        import pandas as pd
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        pending = []            # pieces of the run still open
-        pending_emp = None
-        emitted_first = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            emp = pdf["employee_id"]
-            starts = emp.ne(emp.shift())
-            if pending_emp is not None and emp.iloc[0] == pending_emp:
-                starts.iloc[0] = False
-            run = starts.cumsum()
-            pdf = pdf.assign(_run=run)
-            last = run.iloc[-1]
-            done = pdf[run != last]
-            tail = pdf[run == last]
-            if not done.empty or tail["employee_id"].iloc[0] != pending_emp:
-                # The open run ended inside this batch (or right before it).
-                head_id = run.iloc[0]
-                if pending and not starts.iloc[0]:
-                    head = pd.concat(pending + [done[done["_run"] == head_id]], ignore_index=True)
-                    rest = done[done["_run"] != head_id]
-                else:
-                    head = pd.concat(pending, ignore_index=True) if pending else None
-                    rest = done
-                for piece in (head, rest):
-                    if piece is not None and not piece.empty:
-                        if piece is head and not (pending and not starts.iloc[0]):
-                            piece = piece.assign(_run=-1)
-                        yield _emit_runs(piece.reset_index(drop=True), not emitted_first, False, part)
-                        emitted_first = True
-                pending = [tail.assign(_run=0)]
-            else:
-                pending.append(tail.assign(_run=0))
-            pending_emp = tail["employee_id"].iloc[0]
-        if pending:
-            yield _emit_runs(pd.concat(pending, ignore_index=True), not emitted_first, True, part)
-
-    return _walk_sorted_partition
+def _newest_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number each employee's reviews from the latest on, and give each the score before it.
+
+    The batches are one partition, sorted by employee and from new to old.  Only
+    its last row is held back until the next one is known, so memory doesn't
+    depend on how many reviews an employee has.  Added are the partition, the
+    place within it, the older score, and whether the row belongs to the first
+    employee, ends an employee's rows, and ends the partition.
+    """
+    part = TaskContext.get().partitionId()
+    held, place, first = None, 0, True
+
+    def numbered(rows: pa.RecordBatch, places, older: pa.Array, of_first, ends, last: bool) -> pa.RecordBatch:
+        more = {"_part": pa.repeat(pa.scalar(part, pa.int32()), len(rows)), "_place": pa.array(places), "_older": older,
+                "_first": pa.array(of_first), "_ends": pa.array(ends), "_last": pa.repeat(last, len(rows))}
+        return pa.RecordBatch.from_arrays([*rows.columns, *more.values()], [*rows.schema.names, *more])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        ids, index = pc.fill_null(rows["employee_id"], "\0"), np.arange(len(rows))
+        ends = pc.not_equal(ids[:-1], ids[1:]).to_numpy(zero_copy_only=False)
+        start = np.maximum.accumulate(np.where(np.append(False, ends), index, 0))
+        places = index - start + np.where(start == 0, max(place, 1), 1)
+        of_first = (start == 0) & first
+        if len(rows) > 1:
+            older = pc.if_else(pa.array(ends), pa.scalar(None, rows["score"].type), rows["score"][1:])
+            yield numbered(rows[:-1], places[:-1], older, of_first[:-1], ends, False)
+        held, place, first = rows[-1:], places[-1], bool(of_first[-1])
+    if held is not None:
+        yield numbered(held, [place], pa.nulls(1, held["score"].type), [first], [True], True)
 
 
 def order_reviews(resolved: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Add ``prev_score``, ``pos`` (1 = first) and ``pos_from_end`` (1 = latest).
+    """Add ``prev_score`` and ``pos_from_end`` (1 = latest).
 
-    1. Spark range-partitions and sorts the reviews by (employee, date, id);
+    1. Spark range-partitions and sorts the reviews by employee, newest first;
        the key is unique, so even the placeholder id's reviews are spread
        evenly over partitions.
-    2. A pandas pass over each sorted partition numbers the runs of one
-       employee and takes each review's predecessor within the run.
+    2. One pass over each partition counts every employee's reviews.
     3. Employees whose reviews cross a partition edge (at most two per
-       partition) get offsets and the predecessor from the previous
-       partition from a small table, broadcast with that bound.
+       partition) get the count of the partitions before, and the older score
+       from the next, out of a small table, broadcast with that bound.
     """
-    from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
-
-    spark = resolved.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(resolved.sparkSession)
+    order = (F.col("employee_id"), F.desc("review_date"), F.desc("id"))
     # Without an explicit count, adaptive execution merges neighbouring range
     # partitions up to its advisory size; merged partitions keep the order.
-    ranged = resolved.repartitionByRange(*ORDER) if partitions is None else \
-        resolved.repartitionByRange(partitions, *ORDER)
-    sorted_rows = ranged.sortWithinPartitions(*ORDER)
-    score_type = resolved.schema["score"].dataType
-    schema = StructType(resolved.schema.fields + [
-        StructField("_part", IntegerType()), StructField("_pos_in_run", LongType()),
-        StructField("_from_end_in_run", LongType()), StructField("_prev_in_run", score_type),
-        StructField("_edge", BooleanType())])
-    walked = sorted_rows.mapInPandas(_partition_walker(), schema).checkpoint()
-    edges = (walked.where(F.col("_edge")).groupBy("_part", "employee_id")
-             .agg(F.count(F.lit(1)).alias("_n"),
-                  F.max_by(F.struct("score"), F.col("_pos_in_run"))["score"].alias("_last")))
+    ranged = resolved.repartitionByRange(*order) if partitions is None else resolved.repartitionByRange(partitions, *order)
+    added = T.StructType.fromDDL("_part int, _place long, _older decimal(4,2), _first boolean, _ends boolean, _last boolean")
+    walked = ranged.sortWithinPartitions(*order).mapInArrow(_newest_first, T.StructType(resolved.schema.fields + added.fields)).checkpoint()
+
+    opens = F.col("_first") & (F.col("_place") == 1)
+    edges = (walked.where(opens | (F.col("_ends") & (F.col("_first") | F.col("_last")))).groupBy("_part", "employee_id")
+             .agg(F.max("_place").alias("_n"), F.max(F.when(opens, F.col("score"))).alias("_top")))
     w = Window.partitionBy("employee_id").orderBy("_part")
-    fix = edges.select(
-        "_part", "employee_id",
-        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.coalesce(F.sum("_n").over(w.rowsBetween(1, Window.unboundedFollowing)), F.lit(0)).alias("_after"),
-        F.lag("_last").over(w).alias("_prev_part_last"))
-    # At most two edge runs per partition: a bounded broadcast.
+    fix = edges.select("_part", "employee_id", F.lead("_top").over(w).alias("_next_top"),
+                       F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    # At most two rows per partition: a bounded broadcast.
     joined = walked.join(F.broadcast(fix), ["_part", "employee_id"], "left")
-    prev = F.when(F.col("_pos_in_run") > 1, F.col("_prev_in_run")).otherwise(F.col("_prev_part_last"))
-    return joined.select(
-        *resolved.columns, prev.alias("prev_score"),
-        (F.col("_pos_in_run") + F.coalesce(F.col("_before"), F.lit(0))).alias("pos"),
-        (F.col("_from_end_in_run") + F.coalesce(F.col("_after"), F.lit(0))).alias("pos_from_end"))
+    return joined.select(*resolved.columns, F.when(F.col("_last"), F.col("_next_top")).otherwise(F.col("_older")).alias("prev_score"),
+                         (F.col("_place") + F.coalesce("_before", F.lit(0))).alias("pos_from_end"))
 
 
 def _delta(score: Column, prev: Column) -> Column:
@@ -185,35 +138,37 @@ def trends_from_ordered(ordered: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def summarise_ordered(ordered: DataFrame) -> DataFrame:
-    """Per-employee summary from ordered reviews, using only mergeable aggregates."""
-    s = F.col("score")
-    last_k = F.col("pos_from_end") <= TREND_WINDOW
+    """Per-employee summary from ordered reviews.
+
+    Numbers are aggregated by hash; the label is joined from the latest review,
+    as aggregating text would sort all reviews.
+    """
+    s, place = F.col("score"), F.col("pos_from_end")
+    recent = lambda k, value: F.max(F.when(place == k, value))
     agg = ordered.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("review_count"),
         F.sum(s).alias("_sum"), F.count(s).alias("_cnt"),
-        F.max_by(F.struct("performance", "score", _delta(s, F.col("prev_score")).alias("delta")),
-                 F.struct("review_date", "id")).alias("_latest"),
+        *(recent(k, s).alias(f"_score_{k}") for k in range(1, TREND_WINDOW + 1)),
+        recent(1, _delta(s, F.col("prev_score"))).alias("_delta"),
         F.min("review_year").alias("first_review_year"),
         F.max("review_year").alias("latest_review_year"),
-        F.max_by(F.struct("score"), F.when(last_k, F.col("pos_from_end")))["score"].alias("_first_k"),
-        F.count_if(last_k & s.isNull()).alias("_nulls_k"),
-        F.min(F.when(~F.coalesce(s >= HIGH_SCORE, F.lit(False)), F.col("pos_from_end"))).alias("_break_high"),
-        F.min(F.when(~F.coalesce(s <= LOW_SCORE, F.lit(False)), F.col("pos_from_end"))).alias("_break_low"))
-    n = F.col("review_count")
-    k = F.least(n, F.lit(TREND_WINDOW))
-    last = F.col("_latest.score")
+        F.count_if((place <= TREND_WINDOW) & s.isNull()).alias("_nulls_k"),
+        F.min(F.when(~F.coalesce(s >= HIGH_SCORE, F.lit(False)), place)).alias("_break_high"),
+        F.min(F.when(~F.coalesce(s <= LOW_SCORE, F.lit(False)), place)).alias("_break_low"))
+    latest = ordered.where(place == 1).select(F.col("employee_id").alias("_id"), F.col("performance").alias("latest_performance"))
+    n, last = F.col("review_count"), F.col("_score_1")
+    oldest = F.coalesce(*(F.when(n >= k, F.col(f"_score_{k}")) for k in range(TREND_WINDOW, 0, -1)))
     slope = (F.when(n == 1, F.lit(0).cast("decimal(10,4)"))
              .when(F.col("_nulls_k") > 0, F.lit(None).cast("decimal(10,4)"))
-             .otherwise((last - F.col("_first_k")) / (k - 1)))
+             .otherwise((last - oldest) / (F.least(n, F.lit(TREND_WINDOW)) - 1)))
     avg = F.when(F.col("_cnt") > 0, round_decimal_even(F.col("_sum") / F.col("_cnt"), 2))
-    return agg.select(
-        "employee_id",
-        F.col("_latest.performance").alias("latest_performance"),
+    return agg.join(latest, F.col("employee_id").eqNullSafe(F.col("_id"))).select(
+        "employee_id", "latest_performance",
         last.cast("double").alias("latest_score"),
         avg.alias("avg_score"),
         trend_direction(slope).alias("trend_direction"),
         round_decimal_even(slope, 3).alias("trend_slope"),
-        F.when(n == 1, F.lit(0.0)).otherwise(F.col("_latest.delta")).alias("yoy_delta_latest"),
+        F.when(n == 1, F.lit(0.0)).otherwise(F.col("_delta")).alias("yoy_delta_latest"),
         F.coalesce(F.col("_break_high") - 1, n).cast("int").alias("high_performer_streak"),
         (F.coalesce(F.col("_break_low") - 1, n) >= 2).alias("at_risk_flag"),
         "review_count",
