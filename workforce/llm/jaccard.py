@@ -29,7 +29,9 @@ from workforce.operators.joins import join_lookup
 SLOT_BITS = 17
 # Parts into which the suffix filter splits sets; many, as two sets' differences cancel out inside a part.
 BINS = 256
-SETS = "doc long, n_shingles long, set_a long, set_b long, prefix array<long>, bins array<tinyint>"
+# The same in larger parts, few enough to travel with every shared shingle.
+COARSE_BINS = 32
+SETS = "doc long, n_shingles long, set_a long, set_b long, prefix array<long>, bins array<tinyint>, coarse array<smallint>"
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -53,13 +55,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     sets = stored(rows.mapInArrow(_sets(words, percent, slots), SETS), "shingle-prefixes")
     same = ["n_shingles", "set_a", "set_b"]
     nodes = stored(sets.filter("doc is not null and n_shingles > 0").groupBy(*same)
-                   .agg(F.min(F.struct("doc", "prefix", "bins")).alias("first")).select(*same, "first.*"), "shingle-sets")
+                   .agg(F.min(F.struct("doc", "prefix", "bins", "coarse")).alias("first")).select(*same, "first.*"), "shingle-sets")
 
     lists = nodes.select(F.explode("prefix").alias("token"), "doc").groupBy("token").agg(
         F.min("doc").alias("pivot"), F.max("doc").alias("last")).filter("pivot < last").drop("last")
     postings = stored(join_lookup(nodes.select("doc", "n_shingles", F.posexplode("prefix").alias("place", "token")),
                                   lists, "token", "inner"), "shared-shingles")
-    traits = nodes.select("doc", "n_shingles", "bins")
+    traits = nodes.select("doc", "n_shingles", "bins", "coarse")
 
     first = postings.filter("doc > pivot").groupBy("pivot", "doc").agg(F.min("place").alias("place"))
     first = (first.join(traits, "doc").alias("y").join(traits.alias("x"), F.col("y.pivot") == F.col("x.doc"))
@@ -130,17 +132,20 @@ def _sets(words: int, percent: int, slots: np.ndarray) -> Callable[[Iterator[pa.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
-                size, a, b, prefix, bins = [], [], [], [], []
+                size, a, b, prefix, bins, coarse = [], [], [], [], [], []
                 for shingles in _shingles(part, words):
                     n, named = len(shingles), _rare_first(shingles, slots)
                     size.append(n)
                     a.append(int(shingles.sum(dtype=np.uint64)) - (1 << 63))
                     b.append(int((shingles * (shingles >> np.uint64(7) | np.uint64(1))).sum(dtype=np.uint64)) - (1 << 63))
                     prefix.append(named[: n - -(-percent * n // 100) + 1 if n else 0].view(np.int64))
-                    bins.append(np.minimum(np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=BINS), 127).astype(np.int8))
+                    spread = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=BINS)
+                    bins.append(np.minimum(spread, 127).astype(np.int8))
+                    coarse.append(np.minimum(spread.reshape(COARSE_BINS, -1).sum(axis=1), 32767).astype(np.int16))
                 yield pa.RecordBatch.from_arrays(
                     [part["doc"], *(pa.array(x, pa.int64()) for x in (size, a, b)), pa.array(prefix, pa.list_(pa.int64())),
-                     pa.array(bins, pa.list_(pa.int8()))], ["doc", "n_shingles", "set_a", "set_b", "prefix", "bins"])
+                     pa.array(bins, pa.list_(pa.int8())), pa.array(coarse, pa.list_(pa.int16()))],
+                    ["doc", "n_shingles", "set_a", "set_b", "prefix", "bins", "coarse"])
     return run
 
 
@@ -163,9 +168,9 @@ def _may_link(percent: int, x_place: Column, y_place: Column) -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (left >= _least_shared(percent))
 
 
-def _spread_alike(percent: int) -> Column:
+def _spread_alike(percent: int, parts: str = "bins") -> Column:
     """Suffix filter: sets split at the same hashes differ in at least as many members as their parts do in size."""
-    apart = F.aggregate(F.zip_with("x.bins", "y.bins", lambda p, q: F.abs(p.cast("int") - q)), F.lit(0), lambda s, d: s + d)
+    apart = F.aggregate(F.zip_with(f"x.{parts}", f"y.{parts}", lambda p, q: F.abs(p.cast("int") - q.cast("int"))), F.lit(0), lambda s, d: s + d)
     return apart <= F.col("x.n_shingles") + F.col("y.n_shingles") - 2 * _least_shared(percent)
 
 
@@ -179,7 +184,9 @@ def _unconnected(postings: DataFrame, traits: DataFrame, components: DataFrame,
 
     Lists whose members are all connected to their smallest are done.  In the
     others, members of the largest component are never paired with each other.
-    Sets share many shingles, so their parts are only fetched once a pair is known.
+    Texts of one kind share shingles without being alike, and ever more of them in
+    a larger corpus.  So the suffix filter already holds while lists are joined,
+    on large parts; small parts are only fetched once a pair is known.
     """
     components = stored(components, "first-components")
     of = lambda name: components.toDF(name, f"{name}_component")
@@ -187,12 +194,13 @@ def _unconnected(postings: DataFrame, traits: DataFrame, components: DataFrame,
         "token", "doc", "n_shingles", "place", F.coalesce("doc_component", "doc").alias("component"),
         F.coalesce("pivot_component", "pivot").alias("pivot_component"))
     undone = marked.filter("component != pivot_component").select("token").distinct()
-    lists = stored(join_lookup(marked, undone, "token", "inner"), "open-lists")
+    lists = stored(join_lookup(join_lookup(marked, undone, "token", "inner"), traits.select("doc", "coarse"), "doc", "inner"), "open-lists")
     main = (lists.groupBy("token", "component").count().groupBy("token")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main")))
     outside = lists.join(main, "token").filter("component != main")
     pairs = (outside.alias("x").join(lists.alias("y"), F.col("x.token") == F.col("y.token"))
-             .filter((F.col("x.component") != F.col("y.component")) & _may_link(percent, F.col("x.place"), F.col("y.place")))
+             .filter((F.col("x.component") != F.col("y.component")) & _may_link(percent, F.col("x.place"), F.col("y.place"))
+                     & _spread_alike(percent, "coarse"))
              .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct())
     return (pairs.join(traits.alias("x"), F.col("a") == F.col("x.doc")).join(traits.alias("y"), F.col("b") == F.col("y.doc"))
             .filter(_spread_alike(percent)).select("a", "b"))
