@@ -5,6 +5,7 @@ from collections import Counter
 from math import exp
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 pytest.importorskip("workforce.llm")
@@ -17,7 +18,7 @@ def model():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-TEXTS = [None, "", " ", "  two  spaces ", "The cat\nsat.\r\n\tOn", "▁ literal ▁mark", "émigré 中文 😀 \x00\x7f", "x" * 3000, "word " * 5000, "\n\n\n", "� "]
+TEXTS = [None, "", " ", "  two  spaces ", "The cat\nsat.\r\n\tOn", "▁ literal ▁mark", "émigré 中文 😀 \x00\x7f", "x" * 3000, "一二三" * 20000, " " * 700, "if a:\n    b\n" + " " * 16 + "c  ", "word " * 5000, "\n\n\n", "� "]
 
 
 def test_round_trip_and_reproducibility(spark, model):
@@ -45,8 +46,30 @@ def test_segmentations_come_up_in_proportion_to_their_weight(model):
 
     expected = {way: exp(w) for way, w in ways(word)}
     total, n = sum(expected.values()), 40000
-    ids, counts = pieces.sample(["then"] * n, np.arange(n))
+    ids, counts = pieces.sample(pa.array(["then"] * n), np.arange(n))
     got = Counter(tuple(pieces.bytes_of[i].decode() for i in x.tolist()) for x in np.split(ids, np.cumsum(counts)[:-1]))
     assert len(expected) > 5 and FALLBACK < min(weight.values())
     for way, w in expected.items():
         assert abs(got[way] / n - w / total) < 0.01
+
+
+def test_runs_of_spaces_use_their_own_pieces(model):
+    pieces = pieces_of(model)
+    longest = max(len(b) for b in pieces.bytes_of if b and not b.strip(b" "))
+    ids, _ = pieces.sample(pa.array([f"a{' ' * (n % 12)}b" for n in range(400)]), np.arange(400))
+    used = {pieces.bytes_of[i] for i in ids.tolist()}
+    assert longest > 8 and {n for n in range(2, 9) if b" " * n in used} >= {2, 4, 8}
+
+
+def test_no_long_word_is_cut(model):
+    # A piece may stand at any place of a long word, multiples of a round length included.
+    pieces = pieces_of(model)
+    word = "the" * 400
+    ids, _ = pieces.sample(pa.array([word] * 50), np.arange(50))
+    ends = Counter(np.concatenate([np.cumsum([len(pieces.bytes_of[i]) for i in x]) for x in np.split(ids, np.flatnonzero(np.cumsum([len(pieces.bytes_of[i]) for i in ids]) % 1201 == 0)[:-1] + 1)]) % 1201)
+    assert all(ends[place] < 50 for place in range(200, 1200, 200))
+
+
+def test_empty_table(spark, model):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert encode_sampled(none, model).collect() == [] and decode_pieces(encode_sampled(none, model), model).collect() == []

@@ -4,8 +4,9 @@ A word can be put together from pieces in many ways, which form a lattice.  The
 lattice is filtered forwards, which sums the weight of all ways to reach each
 place, and sampled backwards from those sums, so every segmentation comes up in
 proportion to its weight.  The lattices of a batch's different words are built
-once and together.  Random numbers are a hash of the row's key and the place in
-its text: the same row is always cut alike, however rows are dealt to tasks.
+once and together, and the first ones are kept for later batches.  Random
+numbers are a hash of the row's key and the place in its text: the same row is
+always cut alike, however rows are dealt to tasks.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workforce.llm.text_hash import chunks, inverse, mix, powers
 
 BATCH_BYTES = 3 << 19
-# Longer runs without a space are cut, which bounds the depth of a lattice.
-MAX_WORD = 200
+# Words whose lattices are kept from one batch to the next.
+KEPT_WORDS = 200_000
 BASE = 0x5DEECE66D
 FALLBACK = -25.0  # log weight of spelling a character in bytes
 
@@ -47,8 +49,8 @@ class Pieces:
                 self.bytes_of.append(bytes([value]))
                 continue
             self.bytes_of.append(text.encode() if piece.type in (1, 4) else b"")
-            # No piece is used that holds a space anywhere but in front: words are cut apart before spaces.
-            if piece.type in (1, 4) and " " not in text[1:]:
+            # Texts are cut into runs of spaces and words with a space in front, so other pieces with spaces find no place.
+            if piece.type in (1, 4) and (" " not in text[1:] or not text.strip(" ")):
                 weight = piece.score if unigram else -float(np.log(2 - min(piece.score, 0)))
                 h = _hashes(np.frombuffer(text.encode("utf-32-le"), np.uint32), len(text))
                 by_length.setdefault(len(text), []).append((int(h[0]), i, weight))
@@ -60,6 +62,8 @@ class Pieces:
             h, ids, weights = zip(*sorted(entries))
             self.table[size] = (np.array(h, np.uint64), np.array(ids, np.int32))
             self.weight[list(ids)] = weights
+        self.known: dict[str, int] = {}
+        self.lattice: _Lattice | None = None
         # Most runs of characters are no piece; this tells most of them apart without a search.
         self.maybe = np.zeros(1 << 21, bool)
         for h, _ in self.table.values():
@@ -68,29 +72,31 @@ class Pieces:
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode()
 
-    def sample(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def sample(self, texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts in one array, and how many each text has."""
-        number: dict[str, int] = {}
-        words, sizes = [], []
-        for text in texts:
-            before = len(words)
-            if text:
-                for word in text.split(" "):
-                    word = " " + word
-                    if len(word) <= MAX_WORD:
-                        words.append(number.setdefault(word, len(number)))
-                    else:
-                        words.extend(number.setdefault(word[i:i + MAX_WORD], len(number)) for i in range(0, len(word), MAX_WORD))
-            sizes.append(len(words) - before)
-        sizes = np.array(sizes, np.int64)
-        if not words:
+        words, names, sizes = _cut(texts)
+        if not len(words):
             return np.zeros(0, np.int32), sizes
         place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         seeds = mix(np.repeat(keys.view(np.uint64), sizes) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        ids, counts = self._backward(_Lattice(self, list(number)), np.array(words), seeds)
+        lattice, numbers = self._lattices(names)
+        ids, counts = self._backward(lattice, numbers[words], seeds)
         per_text = np.bincount(np.repeat(np.arange(len(texts)), sizes), counts, len(texts)).astype(np.int64)
         return self._spell(ids, per_text)
 
+    def _lattices(self, names: list[str]) -> tuple["_Lattice", np.ndarray]:
+        """Lattices that hold the words, and each word's number there; those of earlier words are kept."""
+        fresh = [n for n in dict.fromkeys(names) if n not in self.known]
+        number = dict(zip(fresh, range(len(self.known), len(self.known) + len(fresh))))
+        lattice = self.lattice
+        if fresh:
+            lattice = _Lattice(self, fresh) if lattice is None else lattice.beside(_Lattice(self, fresh))
+        numbers = np.array([self.known[n] if n in self.known else number[n] for n in names])
+        if len(self.known) + len(fresh) <= KEPT_WORDS:
+            self.known |= number
+            self.lattice = lattice
+        return lattice, numbers
+
     @staticmethod
     def _backward(lattice: "_Lattice", words: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         node, first, active = lattice.last[words], lattice.first[words], np.arange(len(words))
@@ -98,7 +104,7 @@ class Pieces:
         while len(active):
             seeds = mix(seeds + np.uint64(1))
             chance = (seeds >> np.uint64(12)).astype(np.float64) / (1 << 52)
-            edge = np.minimum(np.searchsorted(lattice.reached, node + chance, side="right"), lattice.edge_end[node])
+            edge = lattice.choose(node, node + chance)
             steps.append((active, lattice.ids[edge]))
             counts[active] += 1
             node = node - lattice.sizes[edge]
@@ -126,6 +132,26 @@ class Pieces:
         return out.astype(np.int32), np.bincount(of_text, length, len(per_text)).astype(np.int64)
 
 
+def _cut(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """The words of all texts as numbers, the different words, and how many words each text has.
+
+    A space stands before each text.  A word begins with its space; spaces
+    before that are a word of their own.
+    """
+    split = pc.split_pattern(texts, " ")
+    sizes = pc.list_value_length(split).to_numpy() * (pc.binary_length(texts).to_numpy() > 0)
+    coded = split.filter(pa.array(sizes > 0)).flatten().dictionary_encode()
+    names, found = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    empty = found == (names.index("") if "" in names else -1)
+    begins = np.zeros(len(found) + 1, bool)
+    begins[np.cumsum(sizes) - sizes] = True
+    kept = np.flatnonzero(~empty | ~np.append(False, empty[:-1]) | begins[:-1])
+    spaces, kind = np.unique(np.diff(np.append(kept, len(found))), return_inverse=True)  # 1 for words
+    words = np.where(empty[kept], len(names) + kind, found[kept])
+    of_text = np.repeat(np.arange(len(texts)), sizes)
+    return words, [" " + n for n in names] + [" " * n for n in spaces.tolist()], np.bincount(of_text[kept], minlength=len(texts))
+
+
 def _hashes(codes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of `size` characters."""
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes.astype(np.uint64) + np.uint64(11)) * powers(BASE, len(codes)), dtype=np.uint64)])
@@ -167,11 +193,27 @@ class _Lattice:
         start = np.searchsorted(into, into)
         self.reached = into + np.minimum(total - total[start] + share[start], 1 - 1e-9)
 
+    def choose(self, node: np.ndarray, point: np.ndarray) -> np.ndarray:
+        """The edge into each node on whose share the point falls; long pieces come last and are tried first."""
+        edge, first, open_ = self.edge_end[node], self.edge_end[node - 1] + 1, np.arange(len(node))
+        while len(open_):
+            at = edge[open_]
+            open_ = open_[(at > first[open_]) & (self.reached[at - 1] > point[open_])]
+            edge[open_] -= 1
+        return edge
+
+    def beside(self, other: "_Lattice") -> "_Lattice":
+        """Both lattices' words, those of `other` after the own."""
+        out, nodes, edges = object.__new__(_Lattice), len(self.edge_end), len(self.ids)
+        for name, moved in (("first", nodes), ("last", nodes), ("reached", nodes), ("edge_end", edges), ("ids", 0), ("sizes", 0)):
+            setattr(out, name, np.concatenate([getattr(self, name), getattr(other, name) + moved]))
+        return out
+
     def _forward(self, into: np.ndarray, weight: np.ndarray, nodes: int) -> np.ndarray:
         """Each edge's share of the weight that reaches its end node."""
         reach = np.zeros(nodes)
         depth = into - np.repeat(self.first, self.last - self.first + 1)[into]
-        order = np.argsort(depth.astype(np.int16), kind="stable")
+        order = np.argsort(depth.astype(np.int16 if depth.max() < 1 << 15 else np.int64), kind="stable")
         cuts = np.searchsorted(depth[order], np.arange(1, depth.max() + 2))
         for a, b in zip(cuts, cuts[1:]):
             now = order[a:b]
@@ -199,9 +241,9 @@ def encode_sampled(docs: DataFrame, model: str, seed: int = 0, id_column: str =
         pieces = pieces_of(model)
         for batch in batches:
             for part in chunks(batch, size=BATCH_BYTES):
-                texts = [t or "" for t in part["text"].to_pylist()]
+                texts = pc.fill_null(part["text"], "")
                 ids, counts = pieces.sample(texts, part["key"].to_numpy())
-                if b"".join(map(pieces.bytes_of.__getitem__, ids.tolist())) != "".join(" " + t for t in texts if t).encode():
+                if b"".join(map(pieces.bytes_of.__getitem__, ids.tolist())) != "".join(" " + t for t in texts.to_pylist() if t).encode():
                     raise ValueError("the pieces do not give back the text")
                 ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids), mask=part["text"].is_null())
