@@ -1,11 +1,13 @@
 """One small training run, shared by all tests of the attrition model and the jobs that use it."""
 
+import math
 import os
 
 import pytest
 
 from workforce import jobs
 from workforce.operators import models
+from workforce.operators.reasons import attrition_reasons
 from workforce.sources.tables import read_table, table_path
 from workforce.sources.versions import replace_table
 
@@ -61,6 +63,25 @@ def test_every_active_employee_gets_a_score_and_its_tier(spark, small_dir, train
     assert all(r.risk_label == tier(r.risk_score) for r in scores)
 
 
+@pytest.mark.parametrize("name", models.CANDIDATES)
+def test_reasons_add_up_to_the_score(spark, trained, name):
+    split = trained.split
+    bundle = models.fit_bundle(name, split.train, split.prep, models.ForestParams(num_trees=7, max_depth=4), models.BoostedParams(max_iter=9, max_depth=3), None)
+    rows = attrition_reasons(split.features, bundle).collect()
+    chances = {r.employee_id: r.probability for r in bundle.transform(split.features.where("termdate is null")).collect()}
+    unused, of = {f for f, i in bundle.importances() if i == 0}, {}
+    for r in rows:
+        of.setdefault(r.employee_id, []).append(r)
+        assert r.feature not in unused or r.contribution == 0
+    assert set(of) == set(chances) and len({r.base_value for r in rows}) == 1
+    for person, found in of.items():
+        assert [(r["rank"], r.feature) for r in sorted(found, key=lambda r: (-r.contribution, r.feature))] == [(i + 1, r.feature) for i, r in enumerate(sorted(found, key=lambda r: r["rank"]))]
+        assert len(found) == 14 and found[0].leave_probability == chances[person]
+        assert found[0].base_value + sum(r.contribution for r in found) == pytest.approx(found[0].score, abs=1e-6)
+        score = found[0].score if name == models.FOREST else 1 / (1 + math.exp(-found[0].score))
+        assert score == pytest.approx(chances[person], abs=1e-9)
+
+
 def test_new_scores_replace_the_stored_ones(spark, small_dir, trained, tmp_path):
     target = table_path(str(tmp_path), "attrition_risk")
     replace_table(read_table(spark, small_dir, "attrition_risk"), target)

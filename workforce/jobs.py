@@ -19,7 +19,7 @@ from workforce.functions.dates import DEFAULT_AS_OF
 from workforce.functions.numeric import round_even
 from workforce.operators import attrition as attr
 from workforce.operators import compensation as comp
-from workforce.operators import backtest, followup, loads, models, roster
+from workforce.operators import backtest, followup, loads, models, reasons, roster
 from workforce.operators import performance as perf
 from workforce.operators import risk as risk_ops
 from workforce.plans import dashboard, refresh
@@ -520,6 +520,11 @@ def predict_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("employee_id", round_even(F.col("probability"), 4).alias("risk_score"))
 
 
+def attrition_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature raises or lowers every active employee's risk."""
+    return reasons.attrition_reasons(_features(Tables(spark, data_dir)), saved_model(spark, data_dir))
+
+
 def score_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk score, tier and global top factors of every active employee.
 
