@@ -24,7 +24,7 @@ from workforce.llm.text_hash import chunks, inverse, mix, powers
 
 BATCH_BYTES = 3 << 19
 # Words whose lattices are kept from one batch to the next.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 100_000
 BASE = 0x5DEECE66D
 FALLBACK = -25.0  # log weight of spelling a character in bytes
 
