@@ -13,6 +13,7 @@ import builders
 from workforce import jobs
 from workforce.operators import attrition, performance
 from workforce.operators.ranking import global_rank, top_n
+from workforce.sources.tables import read_table
 from workforce.streaming import review_summary
 
 
@@ -254,7 +255,7 @@ def test_refresh_tasks_write_their_exports(spark, small_dir, tmp_path):
     assert perf["performance_trends"] == reviews.where("review_date is not null").count()
     assert perf["performance_summary"] == reviews.where("review_date is not null").select("employee_id").distinct().count()
     # Benchmarks were written back as national rows before the live view ran.
-    stored = spark.read.parquet(os.path.join(out, "store", "salary_benchmarks"))
+    stored = read_table(spark, os.path.join(out, "store"), "salary_benchmarks")
     assert stored.count() == jobs.Tables(spark, small_dir).salary_benchmarks.count() + salary["salary_benchmark"]
     with pytest.raises(ValueError):
         refresh.full_refresh(spark, small_dir, out, models_dir, task="nightly")
