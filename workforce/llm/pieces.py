@@ -146,8 +146,9 @@ def _cut(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
     begins = np.zeros(len(found) + 1, bool)
     begins[np.cumsum(sizes) - sizes] = True
     kept = np.flatnonzero(~empty | ~np.append(False, empty[:-1]) | begins[:-1])
-    spaces, kind = np.unique(np.diff(np.append(kept, len(found))), return_inverse=True)  # 1 for words
-    words = np.where(empty[kept], len(names) + kind, found[kept])
+    words, gap = found[kept].astype(np.int64), empty[kept]
+    spaces, kind = np.unique(np.diff(np.append(kept, len(found)))[gap], return_inverse=True)
+    words[gap] = len(names) + kind
     of_text = np.repeat(np.arange(len(texts)), sizes)
     return words, [" " + n for n in names] + [" " * n for n in spaces.tolist()], np.bincount(of_text[kept], minlength=len(texts))
 
@@ -187,10 +188,11 @@ class _Lattice:
         into, self.sizes = np.divmod(edge, longest + 1)
         self.ids = ids.ravel()[edge]
         weight = pieces.weight[np.maximum(self.ids, -1)]
-        self.edge_end = np.searchsorted(into, np.arange(len(ids)), side="right") - 1
+        edges = np.bincount(into, minlength=len(ids))
+        self.edge_end = np.cumsum(edges) - 1
         share = self._forward(into, weight, len(ids))
         total = np.cumsum(share)
-        start = np.searchsorted(into, into)
+        start = (self.edge_end + 1 - edges)[into]
         self.reached = into + np.minimum(total - total[start] + share[start], 1 - 1e-9)
 
     def choose(self, node: np.ndarray, point: np.ndarray) -> np.ndarray:
