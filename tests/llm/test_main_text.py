@@ -59,6 +59,20 @@ def test_headline_and_lead_outside_the_body_element(spark):
     assert texts(spark, rows) == {n: f"Head {n}\n\nLead {n}\n\n" + ("story %d " % n * 40).strip() for n in range(30)}
 
 
+@pytest.mark.parametrize("html, blocks", [
+    ('<article data-title="The hidden cost of rent"><p>Rent</p></article>', ["Rent"]),
+    ('<p>We found <a title="a hidden gem" href=x>a cafe</a> there</p>', ["We found a cafe there"]),
+    ('<p>See <a class="related">this study</a> today.</p>', ["See this study today."]),
+    ('<p><a class="related">This study</a> says so.</p><p><a class="related">Read on</a></p><p>End', ["This study says so.", "End"]),
+    ('<p>Well <span class="sponsored">Buy <span>now</span></span>done</p>', ["Well done"]),
+    ('<p><span class="share">Share<p>Next</p><p>Last</p>', ["Next", "Last"]),
+    ('<a class="related"><div>Other story</div></a><p>Text</p>', ["Text"]),
+    ('<p hidden>a</p><p aria-hidden="true">b</p><p style="color:red; display: none">c</p><p aria-hidden=false data-hidden=1>d</p>', ["d"]),
+])
+def test_only_hidden_elements_and_those_around_an_article_go(html, blocks):
+    assert [b.text for b in read_blocks(html)] == blocks
+
+
 def test_blocks_know_their_article():
     assert [b.article for b in read_blocks("<p>x</p><article><p>y</p></article><p>z")] == [False, True, False]
 

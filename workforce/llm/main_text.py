@@ -35,8 +35,10 @@ from workforce.llm.stored import stored
 from workforce.llm.text_hash import chunks
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-_NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\shidden\b|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'/=>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_UNSEEN = re.compile(r"display\s*:\s*none", re.I)
+_LETTER = re.compile(r"\w")
+NAMING = {"class", "id", "role", "aria-label"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
@@ -47,6 +49,8 @@ ARTICLE = {"article", "main"}
 AROUND_NAMES = re.compile(
     r"(?<!\S)(?:(?:site|global|main|top|bottom|left|right|primary|secondary|cookie)[_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menus?|nav|navbar|navigation|newsletter|notices?"
     r"|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|side|social|sponsor\w*|subscribe|toolbar|widgets?|complementary|contentinfo|search)(?!\S)", re.I)
+#: Of these, the names that no part of a sentence has.
+ADVERT_NAMES = re.compile(r"(?<!\S)(?:ads?|advert\w*|promo\w*|sponsor\w*)(?!\S)", re.I)
 
 TOKENS = "array<struct<token: long, times: long, letters: long, depth: int>>"
 MIN_PAGES = 10
@@ -60,21 +64,40 @@ class Block(NamedTuple):
     article: bool
 
 
+def _attributes(tag: str) -> tuple[str, bool]:
+    """What an element is called by its class, id, role and label, and whether it is hidden."""
+    names, hidden = [], False
+    for name, *values in _ATTRIBUTE.findall(tag):
+        name, value = name.lower(), "".join(values)
+        if name in NAMING:
+            names.append(value)
+        hidden |= name == "hidden" or name == "aria-hidden" and value.lower() == "true" or name == "style" and bool(_UNSEEN.search(value))
+    return " ".join(names), hidden
+
+
 def read_blocks(html: str) -> list[Block]:
-    """The texts between block elements, outside of what markup itself sets apart from articles."""
+    """The texts between block elements, outside of what markup itself sets apart from articles.
+
+    A link or another inline element whose name sets it apart, such as
+    "related", still belongs to the sentence it stands in; it goes where its
+    block has no other words, or where it is an advert.
+    """
     blocks: list[Block] = []
     open_: list[tuple[str, int, bool, tuple[int, ...]]] = []  # name, token, inside an article, marked elements around
     marks: list[tuple[int, ...]] = []  # per block: the elements around it whose names set them apart
     headed: set[int] = set()  # marked elements with a headline
     n_marked = 0
-    words: list[str] = []
+    words: list[tuple[str, bool]] = []  # a text, and whether an inline element sets it apart
+    apart: list[str] = []  # that element's name, once for each element of the name that is open in it
+    apart_in = 0  # block elements around it
     at = skip = 0
     skipped = ""
 
     def end_block() -> None:
-        text = " ".join("".join(words).split())
+        text = " ".join("".join(w for w, _ in words).split())
+        sentence = not any(aside for _, aside in words) or any(_LETTER.search(w) for w, aside in words if not aside)
         words.clear()
-        if text:
+        if text and sentence:
             path = tuple(e[1] for e in open_)
             blocks.append(Block(path, crc32(text.encode("utf-8", "replace"), path[-1] if path else 0), text, bool(open_) and open_[-1][2]))
             marks.append(open_[-1][3] if open_ else ())
@@ -83,7 +106,7 @@ def read_blocks(html: str) -> list[Block]:
     while at < end:
         m = _MARKUP.search(html, at)
         if not skip:
-            words.append(unescape(html[at:m.start() if m else end]))
+            words.append((unescape(html[at:m.start() if m else end]), bool(apart)))
         if not m:
             break
         at = m.end()
@@ -100,7 +123,9 @@ def read_blocks(html: str) -> list[Block]:
             continue
         if name in INLINE:
             if name == "br":
-                words.append(" ")
+                words.append((" ", False))
+            if apart and name == apart[0]:
+                apart.pop() if closing else apart.append(name)
             if closing or name in VOID or not m[3]:
                 continue
         elif closing:
@@ -109,21 +134,27 @@ def read_blocks(html: str) -> list[Block]:
                 if open_[i][0] == name:
                     del open_[i:]
                     break
+            if len(open_) < apart_in:
+                apart.clear()  # its end tag is missing
             continue
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[3])) if m[3] else ""
-        if name in AROUND and not (name == "header" and open_ and open_[-1][2]) or name in INLINE and AROUND_NAMES.search(names) or m[3] and _HIDDEN.search(m[3]):
+        names, hidden = _attributes(m[3]) if m[3] else ("", False)
+        if hidden or name in AROUND and not (name == "header" and open_ and open_[-1][2]) or name in INLINE and ADVERT_NAMES.search(names):
             if name not in INLINE:
                 end_block()
             if name not in VOID and not m[3].endswith("/"):
                 skip, skipped = 1, name
             continue
         if name in INLINE:
+            if not apart and AROUND_NAMES.search(names):
+                apart, apart_in = [name], len(open_)
             continue
         end_block()
         if name in VOID:
             continue
         if open_ and open_[-1][0] == name and name in ("p", "li", "tr", "td", "th", "dt", "dd", "option"):
             open_.pop()  # its end tag may be left out
+            if len(open_) < apart_in:
+                apart.clear()
         up = open_[-1] if open_ else ("", 0, False, ())
         around = up[3]
         if names and name not in ("html", "body") and (name not in ARTICLE or up[2]) and AROUND_NAMES.search(names):
