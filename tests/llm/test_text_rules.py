@@ -94,6 +94,29 @@ def test_a_line_on_a_tenth_of_a_large_host_is_boilerplate(spark):
     assert {r.doc_id for r in quality_verdicts(docs).filter("n_boilerplate_words = 3").collect()} == set(range(0, 400, 10))
 
 
+def plain_boilerplate(rows, least, share):
+    """Words in lines that many different texts of a host have, per document."""
+    tidy = lambda line: line.strip(" \t\n\x0b\f\r").lower()
+    texts, having = {}, {}
+    for _, text, host in rows:
+        texts.setdefault(host, set()).add(text)
+        for line in {tidy(x) for x in (text or "").split("\n")} - {""}:
+            having.setdefault((host, line), set()).add(text)
+    common = {key for key, found in having.items() if len(found) >= max(least, share * len(texts[key[0]]))}
+    return {doc: sum(len(tidy(x).split()) for x in (text or "").split("\n") if (host, tidy(x)) in common) for doc, text, host in rows}
+
+
+def test_boilerplate_needs_a_number_and_a_share_of_a_hosts_texts(spark):
+    draw = random.Random(3)
+    lines = ["yes", " Yes\t", "no no", "", "all rights reserved", *(f"line {k}" for k in range(60))]
+    rows = [(i, "\n".join(draw.choice(lines) for _ in range(draw.randint(0, 9))), draw.choice(["large"] * 9 + ["small", None])) for i in range(500)]
+    rows += [(500, None, "large"), (501, "", "small")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for least, share in ((4, 0.0), (4, 0.08), (1, 0.12)):
+        got = quality_verdicts(docs, least, share).collect()
+        assert {r.doc_id: r.n_boilerplate_words for r in got} == plain_boilerplate(rows, least, share)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert not remove_repeated_lines(docs).collect() + quality_verdicts(docs).collect() + keep_good_documents(docs).collect()

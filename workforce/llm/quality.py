@@ -14,24 +14,26 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 
-def quality_verdicts(docs: DataFrame, min_line_documents: int = 20, id_column: str = "doc_id",
+def quality_verdicts(docs: DataFrame, min_line_documents: int = 20, min_line_share: float = 0.01, id_column: str = "doc_id",
                      text_column: str = "text", host_column: str = "source") -> DataFrame:
     """Text statistics of every document and whether it is worth keeping.
 
     A document fails the base rules with under 50 words, or with more than half
     of its words in three-word runs that it repeats.  A line, read without
     outer white space and in lower case, is boilerplate when at least
-    `min_line_documents` different texts of its host have it, however many
-    texts the host has: nobody writes the same line anew that often, and a
-    licence or a menu may stand on one part of a site only.  A document that keeps under 50 words, or
-    under half of its words, without its boilerplate lines is rejected too.
+    `min_line_documents` different texts of its host have it, and at least
+    `min_line_share` of them.  The share is low, as a licence or a menu may
+    stand on one part of a site only; it keeps short lines that people write
+    anew now and then on a host with very many texts.  A document that keeps
+    under 50 words, or under half of its words, without its boilerplate lines
+    is rejected too.
 
     Returns the id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, n_boilerplate_words and kept.  Null texts have
     no words.  Rows without a host are judged as one host.
     """
     rows = addressed(docs, id_column, text_column)
-    common = _boilerplate(rows, host_column, min_line_documents).select(*ROW, "n_boilerplate_words")
+    common = _boilerplate(rows, host_column, min_line_documents, min_line_share).select(*ROW, "n_boilerplate_words")
     lines = F.filter(F.split("text", "\n"), lambda line: F.trim(_spaced(line)) != "")
     symbols = F.char_length("text") - F.char_length(F.translate("text", SYMBOLS, ""))
     measured = (
@@ -48,11 +50,11 @@ def quality_verdicts(docs: DataFrame, min_line_documents: int = 20, id_column: s
         .withColumn("kept", ~F.col("base_failed") & _enough_left()))
 
 
-def keep_good_documents(docs: DataFrame, min_line_documents: int = 20, id_column: str = "doc_id",
+def keep_good_documents(docs: DataFrame, min_line_documents: int = 20, min_line_share: float = 0.01, id_column: str = "doc_id",
                         text_column: str = "text", host_column: str = "source") -> DataFrame:
     """The documents that `quality_verdicts` keeps, without their boilerplate lines, in the input's columns."""
     rows = addressed(docs, id_column, text_column)
-    common = _boilerplate(rows, host_column, min_line_documents)
+    common = _boilerplate(rows, host_column, min_line_documents, min_line_share)
     lines = F.split("text", "\n")
     rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(
@@ -101,7 +103,7 @@ def _repeated_words(words: Column, size: int = 3) -> Column:
     return F.when(F.size(words) > size, let(hashes, count)).otherwise(0)
 
 
-def _boilerplate(rows: DataFrame, host_column: str, min_documents: int) -> DataFrame:
+def _boilerplate(rows: DataFrame, host_column: str, min_documents: int, min_share: float) -> DataFrame:
     """Per document address: the places of its boilerplate lines and how many words they hold."""
     hosted = rows.select(*ROW, F.coalesce(F.col(f"doc.`{host_column}`").cast("string"), F.lit("")).alias("host"), "text")
     lines = (hosted.select(*ROW, "host", F.posexplode(F.split("text", "\n")).alias("at", "line"))
@@ -109,7 +111,8 @@ def _boilerplate(rows: DataFrame, host_column: str, min_documents: int) -> DataF
              .withColumn("h", F.xxhash64("line")))
     # Copies of a document count once: a line is boilerplate where different texts have it.
     # Written first, so that its size is known and the lines only move where it is large.
+    texts = hosted.groupBy("host").agg(F.count_distinct("doc_key").alias("texts"))
     common = stored(lines.groupBy("host", "h").agg(F.count_distinct("doc_key").alias("n")).filter(F.col("n") >= min_documents)
-                    .select("host", "h"), "boilerplate")
+                    .join(texts, "host").filter(F.col("n") >= min_share * F.col("texts")).select("host", "h"), "boilerplate")
     return (lines.join(common, ["host", "h"]).select(*ROW, "at", F.size(_words("line")).alias("n")).distinct()
             .groupBy(*ROW).agg(F.collect_list("at").alias("gone"), F.sum("n").alias("n_boilerplate_words")))
