@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workforce.llm.rows import ROW, addressed
@@ -89,7 +88,7 @@ def sample_to_targets(docs: DataFrame, share: float = 0.5, power: float = 0.7, t
     placed = stored(placed.distinct(), "topics")
 
     groups = ["source", "language", "topic"]
-    # One row per combination of source, language and topic: lists that are kept by hand or few by construction.
+    # One number per combination of source, language and topic; documents stay where they are.
     cells = {tuple(r[g] for g in groups): float(r["n"]) for r in placed.groupBy(*groups).agg(F.sum("n_tokens").alias("n")).collect()}
     wanted = []
     for i, group in enumerate(groups):
@@ -99,18 +98,14 @@ def sample_to_targets(docs: DataFrame, share: float = 0.5, power: float = 0.7, t
         wanted.append((targets or {}).get(group) or tempered(counts, power))
     rates = keep_rates(cells, rake(cells, wanted), share * sum(cells.values()))
     chance = (F.pmod(F.xxhash64(F.lit(seed), *ROW), F.lit(1 << 40)) / float(1 << 40)).cast("double")
-    chosen = placed.withColumn("keep_rate", _lookup(rates, groups)).filter(chance < F.col("keep_rate")).drop("source", "language")
+    # Written as a table, so that Spark joins it by its size: there may be a source per web site.
+    columns = [*(pa.array([k[i] for k in rates], pa.string()) for i in range(3)), pa.array(rates.values(), pa.float64())]
+    rate = stored(docs.sparkSession.createDataFrame(pa.table(columns, names=[*groups, "keep_rate"])), "keep-rates")
+    chosen = placed.join(rate, groups).filter(chance < F.col("keep_rate")).drop("source", "language")
     own = {c.lower() for c in docs.columns}
     return rows.drop("text").join(chosen, ROW).select("doc.*", *(c for c in ("topic", "n_tokens", "keep_rate") if c not in own))
 
 
-def _lookup(rates: dict[tuple[str, ...], float], groups: list[str]) -> Column:
-    if not rates:
-        return F.lit(0.0)
-    pairs = ((F.lit("\0".join(k)), F.lit(v)) for k, v in rates.items())
-    return F.element_at(F.create_map(*chain.from_iterable(pairs)), F.concat_ws("\0", *groups))
-
-
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How a document's words spread over slots, as square roots of shares, so that all have length one."""
     for batch in batches:
