@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workforce.llm.text_hash import Words, chunks, hash_words, windows
+from workforce.llm.text_hash import Words, chunks, hash_words, mix, windows
 
 # Packed hashes that one reducing call holds, on average; there are 32 ranges at least, to keep a cluster busy.
 ENTRIES_PER_RANGE = 8_000_000
@@ -92,11 +92,12 @@ def _pack(words: dict[str, np.ndarray], doc: np.ndarray, ids: np.ndarray, keys:
 
 
 def _direct(doc: np.ndarray, values: np.ndarray, ids: np.ndarray, keys: np.ndarray, bits: int) -> pa.RecordBatch:
-    """Findings that need no other task: one row per document, with a negative range taken from its key."""
+    """Findings that need no other task: one row per document, with a negative range that also tells copies apart."""
     runs = np.flatnonzero(np.diff(doc, prepend=-1))
     at, none = doc[runs], [b""] * len(runs)
+    spread = (mix((keys[at] ^ ids[at]).view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int64)
     return pa.RecordBatch.from_pydict({
-        "range": pa.array(-1 - (keys[at] & ((1 << bits) - 1))), "ids": pa.array([x.tobytes() for x in ids[at]], pa.binary()),
+        "range": pa.array(-1 - spread), "ids": pa.array([x.tobytes() for x in ids[at]], pa.binary()),
         "keys": pa.array([x.tobytes() for x in keys[at]], pa.binary()), "counts": pa.array(none, pa.binary()),
         "hashes": pa.array([x.tobytes() for x in np.split(values, runs[1:])] if len(runs) else [], pa.binary()),
         "checks": pa.array(none, pa.binary()), "starts": pa.array(none, pa.binary())})
