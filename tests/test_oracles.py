@@ -5,8 +5,8 @@ import pytest
 
 import oracle
 from workforce import jobs
-from workforce.operators import (attrition_sql, compensation_sql, loads_sql, performance_sql, risk_sql,
-                                 roster_sql)
+from workforce.operators import (attrition_sql, compensation_sql, loads_sql, performance_sql, planning_sql,
+                                 risk_sql, roster_sql)
 from workforce.plans import dashboard_sql
 
 CASES = {
@@ -65,6 +65,10 @@ CASES = {
     "employee_wide": dashboard_sql.EMPLOYEE_WIDE_SQL,
     "indicator_columns": dashboard_sql.INDICATOR_COLUMNS_SQL,
     "csv_export": dashboard_sql.CSV_EXPORT_SQL,
+    "expected_leavers": planning_sql.EXPECTED_LEAVERS_SQL,
+    "raise_plan": planning_sql.RAISE_PLAN_SQL,
+    "public_extract": planning_sql.PUBLIC_EXTRACT_SQL,
+    "employee_history": planning_sql.EMPLOYEE_HISTORY_SQL,
 }
 
 

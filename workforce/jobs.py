@@ -19,7 +19,7 @@ from workforce.functions.dates import DEFAULT_AS_OF
 from workforce.functions.numeric import round_even
 from workforce.operators import attrition as attr
 from workforce.operators import compensation as comp
-from workforce.operators import backtest, followup, loads, models, reasons, roster
+from workforce.operators import backtest, followup, history, loads, models, planning, reasons, roster
 from workforce.operators import performance as perf
 from workforce.operators import risk as risk_ops
 from workforce.plans import dashboard, refresh
@@ -159,6 +159,28 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return followup.retention_curve(Tables(spark, data_dir).employees)
 
 
+def expected_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of today's staff will have left each department by each of the next twelve months."""
+    return planning.expected_leavers(Tables(spark, data_dir).employees)
+
+
+def raise_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raises that spend one percent of all salaries on those paid least against their benchmark."""
+    t = Tables(spark, data_dir)
+    return planning.raise_plan(t.employees, _comparison(t))
+
+
+def public_extract(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write employee rows without names or ids, at least five people behind each combination of attributes."""
+    t = Tables(spark, data_dir)
+    return _written(planning.public_extract(t.employees, _comparison(t)), target, "public-extract")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature has shifted among staff within a year."""
+    return planning.feature_drift(Tables(spark, data_dir).employees)
+
+
 def pay_equity_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median salary per job title and gender beside the men's."""
     return followup.pay_equity_by_gender(Tables(spark, data_dir).employees)
@@ -322,6 +344,11 @@ def insert_ignore(spark: SparkSession, data_dir: str, target: str | None = None)
     return _written(loads.insert_new_ids(t.employees.select(*EMPLOYEE_COLUMNS), _raw_feed(spark, data_dir)), target, "employees")
 
 
+def employee_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write each employee's dated versions of pay, job and status from the successive extracts."""
+    return _written(history.employee_history(_raw_feed(spark, data_dir)), target, "employee-history")
+
+
 def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract rows that change salary, termdate, department, title or state of a stored employee."""
     t = Tables(spark, data_dir)

@@ -86,6 +86,14 @@ def headcount_history(employees: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF
         "month", "department", "hires", "leavers", "headcount")
 
 
+def service_days(employees: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Employees per department and days of service up to ``as_of``, and how many of them left after that long."""
+    left = F.coalesce(F.col("termdate") <= as_of_lit(as_of), F.lit(False))
+    served = F.datediff(F.when(left, F.col("termdate")).otherwise(as_of_lit(as_of)), "hiredate")
+    return (employees.select("department", served.alias("days"), left.alias("left")).where("department is not null and days >= 0")
+            .groupBy("department", "days").agg(F.count("*").alias("n"), F.count_if("left").alias("leavers")))
+
+
 def retention_curve(employees: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Share of hires still employed after each full year of service, per department (Kaplan-Meier estimate).
 
@@ -94,10 +102,7 @@ def retention_curve(employees: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF)
     over one row per department and day.  Rows without a department or with a
     negative service are left out.
     """
-    left = F.coalesce(F.col("termdate") <= as_of_lit(as_of), F.lit(False))
-    served = F.datediff(F.when(left, F.col("termdate")).otherwise(as_of_lit(as_of)), "hiredate")
-    days = (employees.select("department", served.alias("days"), left.alias("left")).where("department is not null and days >= 0")
-            .groupBy("department", "days").agg(F.count("*").alias("n"), F.count_if("left").alias("leavers")))
+    days = service_days(employees, as_of)
     longest_first = Window.partitionBy("department").orderBy(F.desc("days"))
     curve = days.withColumn("staying", F.sum("n").over(longest_first)).withColumn("longest", F.max("days").over(longest_first))
     so_far = F.product(1 - F.col("leavers") / F.col("staying")).over(Window.partitionBy("department").orderBy("days"))
