@@ -67,6 +67,14 @@ def test_stratified_split_sizes_and_order_independence(spark, small_dir):
     assert abs(sum(a.values()) - 0.2 * len(a)) <= 1
 
 
+def test_neighbour_search_moves_only_pairs_that_can_settle_a_point(spark):
+    # The first four points share a cell, but only two of them are near each other in all columns.
+    pts = spark.createDataFrame([(1, 0.1, 0.0), (2, 0.2, 0.1), (3, 0.3, 9.0), (4, 0.4, 20.0), (5, 7.0, 0.0)], "_pid long, a double, b double")
+    pts = pts.selectExpr("*", "a _g0", "1L _w", "1L _need")
+    pairs = lambda everything: {(r._pid, r.nb_key) for r in attrition._pairs_in_reach(pts.select("_pid"), pts, ["a", "b"], ["_g0"], 1.0, "_pid", everything).collect()}
+    assert pairs(False) == {(1, 2), (2, 1)} and len(pairs(True)) == 12
+
+
 def test_smote_balances_and_interpolates(spark, small_dir):
     split = jobs.models.split_and_fit(jobs.attrition_features(spark, small_dir))
     out = jobs.models.oversampled_training(split)
