@@ -20,12 +20,12 @@ def test_a_second_export_replaces_the_first(spark, small_dir, tmp_path):
 
 
 def test_refresh_keeps_stored_benchmarks_whole(spark, small_dir, tmp_path):
-    from workforce.sources.tables import Tables
+    from workforce.sources.tables import Tables, read_table
 
     out = str(tmp_path / "refresh")
     for _ in range(2):
         exports = {r.export: r.rows for r in jobs.full_refresh(spark, small_dir, task="salary", out_dir=out).collect()}
     stored = Tables(spark, small_dir).salary_benchmarks
-    written = spark.read.parquet(f"{out}/store/salary_benchmarks")
+    written = read_table(spark, f"{out}/store", "salary_benchmarks")
     assert written.count() == stored.count() + exports["salary_benchmark"]
     assert stored.select("id", "created_at").exceptAll(written.select("id", "created_at")).isEmpty()
