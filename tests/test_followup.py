@@ -74,6 +74,18 @@ def test_reconcile_keeps_the_last_submission(spark):
     assert [r.id for r in unknown.collect()] == [3]
 
 
+def test_reviews_of_one_unknown_id_stay_where_they_lie(spark):
+    emp = employees(spark, [dict(employee_id="a"), dict(employee_id="b")])
+    rev = reviews(spark, [(i, e, D(2025, 1, 1), "x", 3) for i, e in enumerate(["a", "E0", "E0", "a ", None, "b", "a"])])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = loads.purge_orphans(rev, emp)
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.id for r in kept.collect()) == [0, 5, 6] and kept.columns == rev.columns
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_a_table_can_replace_itself(spark, tmp_path):
     path = str(tmp_path / "numbers")
     spark.range(10).write.parquet(path)

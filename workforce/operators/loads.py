@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from workforce.functions.dates import parse_date
 from workforce.functions.text import strip_ws
+from workforce.operators.joins import join_lookup
 from workforce.sources.csv_extract import MissingColumnError
 from workforce.sources.tables import EMPLOYEE_COLUMNS
 from workforce.sources.versions import append_table, replace_table
@@ -154,6 +155,18 @@ def sync_employees(employees: DataFrame, feed: DataFrame) -> DataFrame:
     return stored.join(latest, "employee_id", "full").select("employee_id", *map(value, rest))
 
 
+def with_unknown(rows: DataFrame, employees: DataFrame) -> DataFrame:
+    """Rows with a column `unknown`: whether no employee has their id (exact match; a missing id is unknown).
+
+    Each id is looked up once.  The unknown ones are few as a rule, so the
+    rows are marked where they lie, however many share one id.
+    """
+    unknown = (rows.select("employee_id").distinct().join(employees.select("employee_id"), "employee_id", "left_anti")
+               .where(F.col("employee_id").isNotNull()).withColumn("unknown", F.lit(True)))
+    marked = join_lookup(rows, unknown, "employee_id")
+    return marked.select(*rows.columns, (F.col("unknown").isNotNull() | F.col("employee_id").isNull()).alias("unknown"))
+
+
 def reconcile_reviews(reviews: DataFrame, employees: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The last submitted review of each known employee and day, and the reviews of unknown employees.
 
@@ -170,7 +183,7 @@ def reconcile_reviews(reviews: DataFrame, employees: DataFrame) -> tuple[DataFra
 
 def purge_orphans(rows: DataFrame, employees: DataFrame) -> DataFrame:
     """Rows whose employee id exists in the employee table (exact match)."""
-    return rows.join(employees.select("employee_id"), "employee_id", "left_semi").select(*rows.columns)
+    return with_unknown(rows, employees).where(~F.col("unknown")).drop("unknown")
 
 
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
