@@ -86,6 +86,19 @@ def test_reviews_of_one_unknown_id_stay_where_they_lie(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_reconcile_moves_each_review_once(spark):
+    emp = employees(spark, [dict(employee_id="a")])
+    rev = reviews(spark, [(i, e, D(2025, 1, 1), "x", 3) for i, e in enumerate(["a", " a", "E0", None])])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean, unknown = loads.reconcile_reviews(rev, emp)
+        moves = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (clean, unknown)]
+        assert moves == [1, 0]
+        assert [(r.id, r.submissions) for r in clean.collect()] == [(1, 2)] and sorted(r.id for r in unknown.collect()) == [2, 3]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_a_table_can_replace_itself(spark, tmp_path):
     path = str(tmp_path / "numbers")
     spark.range(10).write.parquet(path)

@@ -168,17 +168,13 @@ def with_unknown(rows: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def reconcile_reviews(reviews: DataFrame, employees: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The last submitted review of each known employee and day, and the reviews of unknown employees.
-
-    Reviews are combined before they meet the employees, so an id that many
-    reviews share does not gather in one task.
-    """
-    known = employees.select("employee_id").distinct()
-    trimmed = reviews.withColumn("employee_id", strip_ws(F.col("employee_id")))
+    """The last submitted review of each known employee and day, and the reviews of unknown employees."""
+    marked = with_unknown(reviews.withColumn("employee_id", strip_ws(F.col("employee_id"))), employees)
     own = ("id", "performance", "score", "reviewer", "notes")
-    clean = (trimmed.groupBy("employee_id", "review_date").agg(F.max_by(F.struct(*own), "id").alias("last"), F.count("*").alias("submissions"))
-             .join(known, "employee_id", "left_semi").select("employee_id", "review_date", "last.*", "submissions"))
-    return clean, trimmed.join(known, "employee_id", "left_anti")
+    clean = (marked.where(~F.col("unknown")).groupBy("employee_id", "review_date")
+             .agg(F.max_by(F.struct(*own), "id").alias("last"), F.count("*").alias("submissions"))
+             .select("employee_id", "review_date", "last.*", "submissions"))
+    return clean, marked.where("unknown").drop("unknown")
 
 
 def purge_orphans(rows: DataFrame, employees: DataFrame) -> DataFrame:
