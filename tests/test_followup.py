@@ -99,6 +99,13 @@ def test_reconcile_moves_each_review_once(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_audit_holds_a_bounded_number_of_keys_in_a_task(spark):
+    rows = spark.range(2500).selectExpr("if(id < 10, null, id) AS id").unionByName(spark.createDataFrame([(77,)], "id long"))
+    dealt = loads.dealt_by_key(rows, "id", task_rows=500)
+    assert dealt.rdd.getNumPartitions() == 6 and dealt.count() == 2491
+    assert dealt.groupBy("id").count().where("count > 1").collect() == [(77, 2)]
+
+
 def test_a_table_can_replace_itself(spark, tmp_path):
     path = str(tmp_path / "numbers")
     spark.range(10).write.parquet(path)

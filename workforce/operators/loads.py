@@ -182,13 +182,23 @@ def purge_orphans(rows: DataFrame, employees: DataFrame) -> DataFrame:
     return with_unknown(rows, employees).where(~F.col("unknown")).drop("unknown")
 
 
+def dealt_by_key(rows: DataFrame, key: str, task_rows: int = 1_000_000) -> DataFrame:
+    """Rows with a key, all rows of one key in the same task and about `task_rows` in each.
+
+    Without a given number, Spark sizes tasks by compressed bytes, and numbered
+    keys compress so well that many millions would be held in one.
+    """
+    keyed = rows.where(F.col(key).isNotNull()).select(key)
+    return keyed.repartition(max(1, -(-rows.count() // task_rows)), key)
+
+
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations of declared keys, required columns and employee references."""
     parts = []
     for table, pk in PRIMARY_KEYS.items():
         df = tables[table]
         parts.append(
-            df.where(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("rows"))
+            dealt_by_key(df, pk).groupBy(pk).agg(F.count(F.lit(1)).alias("rows"))
             .where(F.col("rows") > 1)
             .select(F.lit(table).alias("table_name"), F.lit(pk).alias("column_name"),
                     F.lit("duplicate_key").alias("violation"), F.col(pk).cast("string").alias("key_value"), "rows"))
